@@ -1,0 +1,33 @@
+-- Play fact rows over the whole event table: pair events per (user, track) in
+-- (event_ts NULLS FIRST, event_id) order, sum each play's milliseconds, then
+-- look up the user key (left) and the track key (inner).
+WITH marked AS (
+    SELECT user_id, track_id, event_ts, event_name,
+           lag(event_ts) OVER (PARTITION BY user_id, track_id
+                               ORDER BY event_ts NULLS FIRST, event_id) AS prev_ts
+    FROM user_events
+), plays AS (
+    SELECT user_id, track_id,
+           CASE WHEN event_name = 'play' THEN event_ts ELSE prev_ts END AS play_start_ts,
+           CASE WHEN event_name = 'stop'
+                THEN epoch_us(event_ts) // 1000 - epoch_us(prev_ts) // 1000
+                ELSE 0 END AS ms
+    FROM marked
+), durations AS (
+    SELECT user_id, track_id, play_start_ts, sum(ms)::BIGINT AS play_duration_ms
+    FROM plays GROUP BY ALL
+), users AS (
+    SELECT user_id,
+           row_number() OVER (ORDER BY name, user_id, address NULLS FIRST, mail NULLS FIRST,
+                              username NULLS FIRST, sex NULLS FIRST, birthdate NULLS FIRST)
+               AS user_dim_id
+    FROM user_profiles
+), tracks AS (
+    SELECT row_index + 1 AS track_dim_id, track_id FROM raw_tracks
+)
+SELECT u.user_dim_id, t.track_dim_id, d.play_duration_ms,
+       CAST(strftime(timezone('UTC', d.play_start_ts), '%Y%m%d') AS INTEGER)
+           AS play_start_date_dim_id
+FROM durations d
+LEFT JOIN users u ON d.user_id = u.user_id
+JOIN tracks t ON d.track_id = t.track_id

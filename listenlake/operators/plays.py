@@ -21,6 +21,8 @@ therefore spread over as many tasks as it has active days.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,20 +31,24 @@ from listenlake.operators.keys import expand_copies
 
 EVENT_KEY_COLUMNS = ["user_id", "track_id", "event_ts", "event_id", "event_name"]
 _PAIR = ["_ku", "_nu", "_kt", "_nt"]
-_BUCKET = _PAIR + ["_b"]
 _NULL_BUCKET = -(1 << 62)
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
+def distinct_events(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per distinct event, with ``copies``, the number of landed rows."""
-    return events.groupBy(*EVENT_KEY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return events.groupBy(*scope, *EVENT_KEY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def mark_previous(events: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+def mark_previous(events: DataFrame, bucket_micros: int = MICROS_PER_DAY,
+                  scope: Sequence[str] = ()) -> DataFrame:
     """Add ``prev_event_ts`` to rows that are distinct in their (pair, event_ts, event_id).
 
     Use on the output of :func:`distinct_events`; other columns are carried along.
+    ``scope`` columns (never NULL) split pairs further, e.g. by lake day so each
+    day is paired on its own, as a per-day transform sees it.
     """
+    pair = [*scope, *_PAIR]
+    bucket = [*pair, "_b"]
     keyed = events.withColumns({
         "_ku": F.coalesce(F.col("user_id"), F.lit("")),
         "_nu": F.col("user_id").isNull(),
@@ -51,19 +57,19 @@ def mark_previous(events: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> Dat
         "_b": F.coalesce(F.floor(F.unix_micros("event_ts") / F.lit(bucket_micros)),
                          F.lit(_NULL_BUCKET)),
     })
-    in_bucket = Window.partitionBy(*_BUCKET).orderBy("event_ts", "event_id")
-    last_per_bucket = keyed.groupBy(*_BUCKET).agg(F.max("event_ts").alias("_last_ts"))
-    by_bucket = Window.partitionBy(*_PAIR).orderBy("_b")
+    in_bucket = Window.partitionBy(*bucket).orderBy("event_ts", "event_id")
+    last_per_bucket = keyed.groupBy(*bucket).agg(F.max("event_ts").alias("_last_ts"))
+    by_bucket = Window.partitionBy(*pair).orderBy("_b")
     carried = last_per_bucket.select(
-        *_BUCKET, F.lag("_last_ts").over(by_bucket).alias("_prev_bucket_last"))
+        *bucket, F.lag("_last_ts").over(by_bucket).alias("_prev_bucket_last"))
     marked = (keyed
               .withColumn("_prev_in_bucket", F.lag("event_ts").over(in_bucket))
               .withColumn("_pos", F.row_number().over(in_bucket))
-              .join(carried, _BUCKET, "left"))
+              .join(carried, bucket, "left"))
     prev = F.when(F.col("_pos") == 1, F.col("_prev_bucket_last")).otherwise(
         F.col("_prev_in_bucket"))
     return marked.withColumn("prev_event_ts", prev).drop(
-        *_BUCKET, "_prev_in_bucket", "_pos", "_prev_bucket_last")
+        *_PAIR, "_b", "_prev_in_bucket", "_pos", "_prev_bucket_last")
 
 
 def play_start(prev: Column) -> Column:
@@ -75,29 +81,33 @@ def play_millis(prev: Column) -> Column:
                   floor_millis(F.col("event_ts")) - floor_millis(prev)).otherwise(F.lit(0).cast("bigint"))
 
 
-def marked_distinct_events(events: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+def marked_distinct_events(events: DataFrame, bucket_micros: int = MICROS_PER_DAY,
+                           scope: Sequence[str] = ()) -> DataFrame:
     """Distinct events with ``copies`` and the previous time seen by the first copy.
 
     Every later copy of an event sees the copy before it, i.e. its own time.
     """
-    return mark_previous(distinct_events(events.select(*EVENT_KEY_COLUMNS)), bucket_micros)
+    return mark_previous(distinct_events(events.select(*scope, *EVENT_KEY_COLUMNS), scope),
+                         bucket_micros, scope)
 
 
-def play_durations(events: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+def play_durations(events: DataFrame, bucket_micros: int = MICROS_PER_DAY,
+                   scope: Sequence[str] = ()) -> DataFrame:
     """Timed plays: one row per (user_id, track_id, play_start_ts) with summed milliseconds.
 
     Columns: user_id, track_id, play_start_ts, play_duration_ms (bigint, NULL when
-    every part is NULL, e.g. a stop with no earlier event).
+    every part is NULL, e.g. a stop with no earlier event). ``scope`` columns
+    are kept in front and pair events within each scope value only.
     """
-    marked = marked_distinct_events(events, bucket_micros)
+    marked = marked_distinct_events(events, bucket_micros, scope)
     own = F.col("event_ts")
     first = F.struct(play_start(F.col("prev_event_ts")).alias("play_start_ts"),
                      play_millis(F.col("prev_event_ts")).alias("ms"))
     later = F.struct(play_start(own).alias("play_start_ts"), play_millis(own).alias("ms"))
     parts = marked.select(
-        "user_id", "track_id",
+        *scope, "user_id", "track_id",
         F.inline(F.when(F.col("copies") > 1, F.array(first, later)).otherwise(F.array(first))))
-    return (parts.groupBy("user_id", "track_id", "play_start_ts")
+    return (parts.groupBy(*scope, "user_id", "track_id", "play_start_ts")
             .agg(F.sum("ms").alias("play_duration_ms")))
 
 

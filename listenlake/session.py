@@ -30,8 +30,9 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, wiring it into the context.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``). It must be storage every executor can reach, so no
-    local fallback is invented here.
+    ``setCheckpointDir``). It must be storage every executor can reach: on a
+    cluster an unset folder is an error. Only a single-machine ``local`` master
+    falls back to a folder under the session's warehouse directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,9 +41,11 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before "
-            "running jobs that materialise intermediate results")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder before "
+                "running jobs that materialise intermediate results")
+        configured = work_root(spark) + "/checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -131,3 +131,56 @@ def date_dimension(spark: SparkSession, start: str | dt.date = CALENDAR_START,
         F.dayofmonth("full_date").cast("tinyint").alias("day"),
         F.weekofyear("full_date").cast("tinyint").alias("week_of_year"),
         F.dayofweek("full_date").cast("tinyint").alias("day_of_week"))
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) used by the tests.
+TRACK_DIMENSION_CTE = """
+dim_tracks AS (
+    SELECT row_index + 1 AS track_dim_id, track_id, track_name,
+           string_split(artists, ';') AS artists, album_name, track_genre, duration_ms
+    FROM raw_tracks
+)"""
+
+USER_KEYS_CTE = """
+user_keys AS (
+    SELECT *, row_number() OVER (
+        ORDER BY name NULLS FIRST, user_id NULLS FIRST, address NULLS FIRST, mail NULLS FIRST,
+                 username NULLS FIRST, sex NULLS FIRST, birthdate NULLS FIRST) AS user_dim_id
+    FROM user_profiles
+)"""
+
+CALENDAR_CTE = """
+calendar AS (
+    SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_dim_id, CAST(d AS DATE) AS full_date,
+           CAST(year(d) AS SMALLINT) AS year, CAST(month(d) AS TINYINT) AS month,
+           CAST(day(d) AS TINYINT) AS day, CAST(weekofyear(d) AS TINYINT) AS week_of_year,
+           CAST(dayofweek(d) + 1 AS TINYINT) AS day_of_week
+    FROM generate_series(DATE '2018-01-01', DATE '2028-01-01', INTERVAL 1 DAY) AS s(d)
+)"""
+
+TRACK_DIMENSION_SQL = f"WITH {TRACK_DIMENSION_CTE} SELECT * FROM dim_tracks"
+
+TRACK_DIMENSION_DEDUP_SQL = f"""WITH {TRACK_DIMENSION_CTE}
+SELECT * FROM dim_tracks
+QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY track_dim_id) = 1"""
+
+SURROGATE_KEYS_SQL = f"WITH {USER_KEYS_CTE} SELECT user_dim_id, user_id, name FROM user_keys"
+
+DATE_DIMENSION_SQL = """
+WITH bounds AS (
+    SELECT least(DATE '2018-01-01', min(CAST(timezone('UTC', event_ts) AS DATE))) AS lo,
+           greatest(DATE '2028-01-01', max(CAST(timezone('UTC', event_ts) AS DATE))) AS hi
+    FROM user_events
+), days AS (
+    SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM bounds
+)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_dim_id, d AS full_date,
+       CAST(year(d) AS SMALLINT) AS year, CAST(month(d) AS TINYINT) AS month,
+       CAST(day(d) AS TINYINT) AS day, CAST(weekofyear(d) AS TINYINT) AS week_of_year,
+       CAST(dayofweek(d) + 1 AS TINYINT) AS day_of_week
+FROM days"""
+
+CATALOGUE_DUPLICATES_SQL = """
+SELECT track_id, count(*) AS row_count, min(row_index) AS first_row_index,
+       list_sort(list_distinct(list(track_genre))) AS genres
+FROM raw_tracks GROUP BY track_id HAVING count(*) >= 2"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.timefuncs import utc_date_key
-from listenlake.operators.plays import play_durations
+from listenlake.operators.dimensions import TRACK_DIMENSION_CTE, USER_KEYS_CTE
+from listenlake.operators.plays import MARKED_EVENTS_CTE, play_durations
 from listenlake.schemas import FACT_COLUMNS
 
 
@@ -43,3 +44,41 @@ def fact_rows_from_plays(plays: DataFrame, users: DataFrame, tracks: DataFrame)
 def fact_trackplays(events: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:
     """Play fact rows over all given events, so plays across midnight pair up."""
     return fact_rows_from_plays(play_durations(events), users, tracks)
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) used by the tests.
+DEDUP_TRACKS_CTE = TRACK_DIMENSION_CTE.replace("dim_tracks AS (", "all_tracks AS (", 1) + """,
+dim_tracks AS (
+    SELECT * FROM all_tracks
+    QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY track_dim_id) = 1
+)"""
+
+_FACTS_BODY = """
+facts AS (
+    SELECT u.user_dim_id, t.track_dim_id, p.play_duration_ms,
+           CAST(strftime(timezone('UTC', p.play_start_ts), '%Y%m%d') AS INTEGER)
+               AS play_start_date_dim_id
+    FROM plays p
+    LEFT JOIN user_keys u ON p.user_id = u.user_id
+    JOIN dim_tracks t ON p.track_id = t.track_id
+)"""
+
+FACTS_CTE = f"WITH {MARKED_EVENTS_CTE}, {USER_KEYS_CTE}, {TRACK_DIMENSION_CTE},{_FACTS_BODY}"
+FACT_TRACKPLAYS_SQL = FACTS_CTE + "\nSELECT * FROM facts"
+DATED_FACTS_SQL = FACTS_CTE + "\nSELECT * FROM facts WHERE play_start_date_dim_id IS NOT NULL"
+FACT_TRACKPLAYS_UNIQUE_TRACKS_SQL = (
+    f"WITH {MARKED_EVENTS_CTE}, {USER_KEYS_CTE}, {DEDUP_TRACKS_CTE},{_FACTS_BODY}"
+    "\nSELECT * FROM facts")
+
+DATE_KEY_SQL = f"""WITH {MARKED_EVENTS_CTE}
+SELECT user_id, track_id, play_duration_ms,
+       CAST(strftime(timezone('UTC', play_start_ts), '%Y%m%d') AS INTEGER) AS play_start_date_dim_id
+FROM plays"""
+
+USER_KEY_LOOKUP_SQL = f"""WITH {MARKED_EVENTS_CTE}, {USER_KEYS_CTE}
+SELECT u.user_dim_id, p.track_id, p.play_start_ts, p.play_duration_ms
+FROM plays p LEFT JOIN user_keys u ON p.user_id = u.user_id"""
+
+TRACK_KEY_LOOKUP_SQL = f"""WITH {MARKED_EVENTS_CTE}, {TRACK_DIMENSION_CTE}
+SELECT p.user_id, t.track_dim_id, p.play_start_ts, p.play_duration_ms
+FROM plays p JOIN dim_tracks t ON p.track_id = t.track_id"""

@@ -138,3 +138,36 @@ def orphan_stops(events: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> Data
     counted = marked.withColumn("_orphans", orphans).where(F.col("_orphans") > 0)
     rows = expand_copies(counted, "_orphans", "_copy", ["event_id", "event_ts"])
     return rows.select("event_id", "event_ts", "user_id", "track_id")
+
+
+# Reference SQL (DuckDB, over a ``user_events`` view) stating what the pairing
+# returns, used by the tests as an independent check.
+MARKED_EVENTS_CTE = """
+marked AS (
+    SELECT event_id, event_ts, event_name, user_id, track_id,
+           lag(event_ts) OVER (PARTITION BY user_id, track_id
+                               ORDER BY event_ts NULLS FIRST, event_id) AS prev_event_ts
+    FROM user_events
+), play_parts AS (
+    SELECT *,
+           CASE WHEN event_name = 'play' THEN event_ts ELSE prev_event_ts END AS play_start_ts,
+           CASE WHEN event_name = 'stop'
+                THEN epoch_us(event_ts) // 1000 - epoch_us(prev_event_ts) // 1000
+                ELSE 0 END AS part_ms
+    FROM marked
+), plays AS (
+    SELECT user_id, track_id, play_start_ts, CAST(sum(part_ms) AS BIGINT) AS play_duration_ms
+    FROM play_parts GROUP BY user_id, track_id, play_start_ts
+)"""
+
+PLAY_MARKS_SQL = f"""WITH {MARKED_EVENTS_CTE}
+SELECT event_id, event_ts, event_name, user_id, track_id, prev_event_ts, play_start_ts,
+       CAST(part_ms AS BIGINT) AS play_duration_ms
+FROM play_parts"""
+
+PLAY_DURATIONS_SQL = f"""WITH {MARKED_EVENTS_CTE}
+SELECT * FROM plays"""
+
+ORPHAN_STOPS_SQL = f"""WITH {MARKED_EVENTS_CTE}
+SELECT event_id, event_ts, user_id, track_id
+FROM marked WHERE event_name = 'stop' AND prev_event_ts IS NULL"""

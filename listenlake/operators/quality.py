@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.rules import event_reject_reason, parse_run_date
 from listenlake.functions.timefuncs import date_of_parts, utc_date
+from listenlake.operators.dimensions import CALENDAR_CTE
+from listenlake.operators.facts import FACTS_CTE
+from listenlake.operators.plays import MARKED_EVENTS_CTE
 from listenlake.schemas import EVENT_COLUMNS, LAKE_COLUMNS, PROFILE_COLUMNS
 
 
@@ -145,3 +148,93 @@ def date_key_coverage(facts: DataFrame, calendar: DataFrame) -> DataFrame:
                           per_key["play_start_date_dim_id"] == cal["date_dim_id"], "left")
     return joined.select("play_start_date_dim_id", "fact_rows",
                          F.coalesce(F.col("_in"), F.lit(False)).alias("in_calendar"))
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) used by the tests.
+EVENT_VALIDATION_SQL = """
+SELECT event_id, event_ts, event_name, ipv4, user_id, user_agent, track_id,
+       CASE WHEN event_id IS NULL OR event_ts IS NULL OR event_name IS NULL OR ipv4 IS NULL
+                 OR user_id IS NULL OR user_agent IS NULL OR track_id IS NULL THEN 'missing_field'
+            WHEN NOT regexp_full_match(user_id, '[0-9a-fA-F]{22}') THEN 'bad_user_id'
+            WHEN event_name NOT IN ('play', 'stop') THEN 'bad_event_name'
+       END AS reject_reason
+FROM user_events"""
+
+LAKE_DUPLICATE_EVENTS_SQL = """
+SELECT event_id, count(*) AS copies,
+       count(DISTINCT row(event_id, event_ts, event_name, ipv4, user_id, user_agent, track_id,
+                          event_year, event_month, event_day)) AS distinct_rows,
+       min(event_ts) AS first_event_ts
+FROM user_events GROUP BY event_id HAVING count(*) >= 2"""
+
+PARTITION_DATE_MISMATCH_SQL = """
+SELECT event_id, event_ts, make_date(event_year, event_month, event_day) AS partition_date,
+       CAST(timezone('UTC', event_ts) AS DATE) AS event_date
+FROM user_events
+WHERE event_ts IS NOT NULL AND event_year IS NOT NULL AND event_month IS NOT NULL
+  AND event_day IS NOT NULL
+  AND make_date(event_year, event_month, event_day) <> CAST(timezone('UTC', event_ts) AS DATE)"""
+
+UNKNOWN_USERS_SQL = """
+SELECT user_id, count(*) AS event_rows FROM user_events
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM user_profiles WHERE user_id IS NOT NULL)
+GROUP BY user_id"""
+
+UNKNOWN_TRACKS_SQL = """
+SELECT track_id, count(*) AS event_rows, count(DISTINCT user_id) AS distinct_users FROM user_events
+WHERE track_id IS NOT NULL AND track_id NOT IN (SELECT track_id FROM raw_tracks WHERE track_id IS NOT NULL)
+GROUP BY track_id"""
+
+PROFILE_DUPLICATES_SQL = """
+SELECT user_id, count(*) AS row_count,
+       count(DISTINCT row(user_id, username, name, sex, address, mail, birthdate)) AS distinct_rows
+FROM user_profiles GROUP BY user_id HAVING count(*) >= 2"""
+
+LAKE_DAY_INVENTORY_SQL = """
+SELECT CASE WHEN event_year IS NOT NULL AND event_month IS NOT NULL AND event_day IS NOT NULL
+            THEN make_date(event_year, event_month, event_day) END AS lake_date,
+       count(*) AS row_count, count(DISTINCT user_id) AS distinct_users,
+       min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
+FROM user_events GROUP BY 1"""
+
+RUN_REQUEST_CHECK_SQL = """
+WITH parsed AS (
+    SELECT *, CASE WHEN job <> 'initial_load'
+                        AND regexp_full_match(data_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   THEN CAST(try_strptime(data_date, '%Y-%m-%d') AS DATE) END AS run_date
+    FROM run_dates
+), days AS (
+    SELECT DISTINCT make_date(event_year, event_month, event_day) AS d FROM user_events
+    WHERE event_year IS NOT NULL AND event_month IS NOT NULL AND event_day IS NOT NULL
+)
+SELECT run_id, job, data_date, run_date,
+       CASE WHEN job = 'initial_load' THEN NULL
+            WHEN data_date IS NULL OR data_date = '' THEN 'missing_date'
+            WHEN run_date IS NULL THEN 'bad_date'
+            WHEN run_date NOT IN (SELECT d FROM days) THEN 'no_lake_day'
+       END AS reject_reason
+FROM parsed"""
+
+
+FACT_QUALITY_SUMMARY_SQL = FACTS_CTE + """
+SELECT (SELECT count(*) FROM plays) AS plays, count(*) AS fact_rows,
+       count(*) FILTER (WHERE user_dim_id IS NULL) AS null_user_key,
+       count(*) FILTER (WHERE play_start_date_dim_id IS NULL) AS null_date_key,
+       count(*) FILTER (WHERE play_duration_ms IS NULL) AS null_duration,
+       count(*) FILTER (WHERE play_duration_ms = 0) AS zero_duration,
+       count(*) FILTER (WHERE play_duration_ms > 2147483647) AS above_int_range,
+       CAST(sum(play_duration_ms) AS BIGINT) AS total_duration_ms
+FROM facts"""
+
+MIDNIGHT_SPLIT_PLAYS_SQL = f"""WITH {MARKED_EVENTS_CTE}
+SELECT user_id, track_id, play_start_ts, play_duration_ms,
+       CAST(make_timestamp(epoch_us(play_start_ts) + play_duration_ms * 1000) AS DATE) AS end_date
+FROM plays
+WHERE play_start_ts IS NOT NULL AND play_duration_ms IS NOT NULL
+  AND CAST(make_timestamp(epoch_us(play_start_ts) + play_duration_ms * 1000) AS DATE)
+      > CAST(timezone('UTC', play_start_ts) AS DATE)"""
+
+DATE_KEY_COVERAGE_SQL = FACTS_CTE + ", " + CALENDAR_CTE + """
+SELECT play_start_date_dim_id, count(*) AS fact_rows,
+       play_start_date_dim_id IN (SELECT date_dim_id FROM calendar) AS in_calendar
+FROM facts WHERE play_start_date_dim_id IS NOT NULL GROUP BY play_start_date_dim_id"""

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listenlake.operators.dimensions import CALENDAR_CTE
+from listenlake.operators.facts import FACTS_CTE
+
 _WS_TRIM = r"^\s+|\s+$"
 
 
@@ -172,3 +175,66 @@ def year_in_review(facts: DataFrame, tracks: DataFrame, calendar: DataFrame,
                     "distinct_tracks", "active_days", "first_play_date_key",
                     "last_play_date_key", "top_track_dim_id", "top_artist", "top_genre",
                     "top_day_of_week"))
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) used by the tests.
+_DATED = FACTS_CTE + """,
+dated AS (SELECT * FROM facts WHERE play_start_date_dim_id IS NOT NULL)"""
+
+USER_LISTENING_TOTALS_SQL = _DATED + """
+SELECT user_dim_id, CAST(play_start_date_dim_id // 10000 AS INTEGER) AS year,
+       count(*) AS play_count, CAST(coalesce(sum(play_duration_ms), 0) AS BIGINT) AS total_play_ms,
+       count(DISTINCT track_dim_id) AS distinct_tracks
+FROM dated WHERE user_dim_id IS NOT NULL GROUP BY ALL"""
+
+TOP_TRACKS_PER_USER_SQL = _DATED + """,
+totals AS (
+    SELECT user_dim_id, track_dim_id, CAST(coalesce(sum(play_duration_ms), 0) AS BIGINT) AS total_play_ms
+    FROM dated WHERE user_dim_id IS NOT NULL AND track_dim_id IS NOT NULL GROUP BY ALL
+)
+SELECT user_dim_id, CAST(rank AS INTEGER) AS rank, track_dim_id, total_play_ms FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_dim_id
+                                 ORDER BY total_play_ms DESC, track_dim_id) AS rank FROM totals)
+WHERE rank <= 5"""
+
+TOP_ARTISTS_PER_USER_SQL = _DATED + """,
+credited AS (
+    SELECT d.user_dim_id, a.artist, d.play_duration_ms
+    FROM dated d JOIN dim_tracks t ON d.track_dim_id = t.track_dim_id,
+         unnest(list_distinct(t.artists)) AS a(artist)
+    WHERE d.user_dim_id IS NOT NULL AND a.artist <> ''
+), totals AS (
+    SELECT user_dim_id, artist, CAST(coalesce(sum(play_duration_ms), 0) AS BIGINT) AS total_play_ms
+    FROM credited GROUP BY ALL
+)
+SELECT user_dim_id, CAST(rank AS INTEGER) AS rank, artist, total_play_ms FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_dim_id
+                                 ORDER BY total_play_ms DESC, artist) AS rank FROM totals)
+WHERE rank <= 5"""
+
+TOP_GENRES_PER_USER_SQL = _DATED + r""",
+credited AS (
+    SELECT d.user_dim_id, lower(regexp_replace(t.track_genre, '^\s+|\s+$', '', 'g')) AS genre,
+           d.play_duration_ms
+    FROM dated d JOIN dim_tracks t ON d.track_dim_id = t.track_dim_id
+    WHERE d.user_dim_id IS NOT NULL
+), totals AS (
+    SELECT user_dim_id, genre, CAST(coalesce(sum(play_duration_ms), 0) AS BIGINT) AS total_play_ms
+    FROM credited WHERE genre IS NOT NULL AND genre <> '' GROUP BY ALL
+)
+SELECT user_dim_id, CAST(rank AS INTEGER) AS rank, genre, total_play_ms FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_dim_id
+                                 ORDER BY total_play_ms DESC, genre) AS rank FROM totals)
+WHERE rank <= 3"""
+
+LISTENING_BY_WEEKDAY_SQL = _DATED + ", " + CALENDAR_CTE + """
+SELECT CAST(c.day_of_week AS INTEGER) AS day_of_week, count(*) AS play_count,
+       CAST(sum(d.play_duration_ms) AS BIGINT) AS total_play_ms,
+       count(DISTINCT d.user_dim_id) AS distinct_listeners
+FROM dated d JOIN calendar c ON d.play_start_date_dim_id = c.date_dim_id GROUP BY 1"""
+
+TRACK_DAILY_LISTENERS_SQL = _DATED + """
+SELECT track_dim_id, play_start_date_dim_id, count(*) AS play_count,
+       CAST(coalesce(sum(play_duration_ms), 0) AS BIGINT) AS total_play_ms,
+       count(DISTINCT user_dim_id) AS listeners
+FROM dated WHERE track_dim_id IS NOT NULL GROUP BY ALL"""

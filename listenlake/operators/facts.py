@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.timefuncs import utc_date_key
 from listenlake.operators.dimensions import TRACK_DIMENSION_CTE, USER_KEYS_CTE
-from listenlake.operators.plays import MARKED_EVENTS_CTE, play_durations
+from listenlake.operators.plays import MARKED_EVENTS_CTE, marked_events_cte, play_durations
 from listenlake.schemas import FACT_COLUMNS
 
 
@@ -53,9 +53,13 @@ dim_tracks AS (
     QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY track_dim_id) = 1
 )"""
 
-_FACTS_BODY = """
+def facts_cte(source: str = "user_events", scope: str = "",
+              tracks_cte: str = TRACK_DIMENSION_CTE) -> str:
+    """``WITH`` clause ending in ``facts``: play facts over ``source`` paired within ``scope``."""
+    scope_key = f"p.{scope}, " if scope else ""
+    return f"""WITH {marked_events_cte(source, scope)}, {USER_KEYS_CTE}, {tracks_cte},
 facts AS (
-    SELECT u.user_dim_id, t.track_dim_id, p.play_duration_ms,
+    SELECT {scope_key}u.user_dim_id, t.track_dim_id, p.play_duration_ms,
            CAST(strftime(timezone('UTC', p.play_start_ts), '%Y%m%d') AS INTEGER)
                AS play_start_date_dim_id
     FROM plays p
@@ -63,12 +67,12 @@ facts AS (
     JOIN dim_tracks t ON p.track_id = t.track_id
 )"""
 
-FACTS_CTE = f"WITH {MARKED_EVENTS_CTE}, {USER_KEYS_CTE}, {TRACK_DIMENSION_CTE},{_FACTS_BODY}"
+
+FACTS_CTE = facts_cte()
 FACT_TRACKPLAYS_SQL = FACTS_CTE + "\nSELECT * FROM facts"
 DATED_FACTS_SQL = FACTS_CTE + "\nSELECT * FROM facts WHERE play_start_date_dim_id IS NOT NULL"
 FACT_TRACKPLAYS_UNIQUE_TRACKS_SQL = (
-    f"WITH {MARKED_EVENTS_CTE}, {USER_KEYS_CTE}, {DEDUP_TRACKS_CTE},{_FACTS_BODY}"
-    "\nSELECT * FROM facts")
+    facts_cte(tracks_cte=DEDUP_TRACKS_CTE) + "\nSELECT * FROM facts")
 
 DATE_KEY_SQL = f"""WITH {MARKED_EVENTS_CTE}
 SELECT user_id, track_id, play_duration_ms,

@@ -142,12 +142,15 @@ def orphan_stops(events: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> Data
 
 # Reference SQL (DuckDB, over a ``user_events`` view) stating what the pairing
 # returns, used by the tests as an independent check.
-MARKED_EVENTS_CTE = """
+def marked_events_cte(source: str = "user_events", scope: str = "") -> str:
+    """CTEs ``marked``, ``play_parts`` and ``plays`` over ``source``, paired within ``scope``."""
+    scope_key = f"{scope}, " if scope else ""
+    return f"""
 marked AS (
-    SELECT event_id, event_ts, event_name, user_id, track_id,
-           lag(event_ts) OVER (PARTITION BY user_id, track_id
+    SELECT {scope_key}event_id, event_ts, event_name, user_id, track_id,
+           lag(event_ts) OVER (PARTITION BY {scope_key}user_id, track_id
                                ORDER BY event_ts NULLS FIRST, event_id) AS prev_event_ts
-    FROM user_events
+    FROM {source}
 ), play_parts AS (
     SELECT *,
            CASE WHEN event_name = 'play' THEN event_ts ELSE prev_event_ts END AS play_start_ts,
@@ -156,10 +159,14 @@ marked AS (
                 ELSE 0 END AS part_ms
     FROM marked
 ), plays AS (
-    SELECT user_id, track_id, play_start_ts, CAST(sum(part_ms) AS BIGINT) AS play_duration_ms
-    FROM play_parts GROUP BY user_id, track_id, play_start_ts
+    SELECT {scope_key}user_id, track_id, play_start_ts,
+           CAST(sum(part_ms) AS BIGINT) AS play_duration_ms
+    FROM play_parts GROUP BY ALL
 )"""
 
+
+MARKED_EVENTS_CTE = marked_events_cte()
+
 PLAY_MARKS_SQL = f"""WITH {MARKED_EVENTS_CTE}
 SELECT event_id, event_ts, event_name, user_id, track_id, prev_event_ts, play_start_ts,
        CAST(part_ms AS BIGINT) AS play_duration_ms

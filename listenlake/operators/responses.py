@@ -130,3 +130,108 @@ def track_details(responses: DataFrame) -> DataFrame:
                     F.col("_t.name").alias("track_name"),
                     F.col("_t.duration_ms").alias("duration_ms"),
                     F.col("_t.popularity").alias("popularity")))
+
+
+# Reference SQL (DuckDB, over an ``api_responses`` view) used by the tests.
+SCREENED_CTE = r"""
+pages AS (
+    SELECT *, row_number() OVER () AS rid,
+           regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1) AS path,
+           coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)
+               AS is_object
+    FROM api_responses
+), kinded AS (
+    SELECT *, CASE WHEN ends_with(path, '/recommendations/available-genre-seeds') THEN 'genres'
+                   WHEN ends_with(path, '/search') THEN 'search'
+                   WHEN ends_with(path, '/tracks') THEN 'tracks'
+                   ELSE 'other' END AS kind
+    FROM pages
+), search_values AS (
+    SELECT rid, bool_and(coalesce(
+               json_type(json_extract(body, '$."' || key || '"')) = 'OBJECT'
+               AND list_contains(json_keys(json_extract(body, '$."' || key || '"')), 'items'),
+               false)) AS ok
+    FROM (SELECT rid, body, unnest(json_keys(body)) AS key FROM kinded
+          WHERE kind = 'search' AND is_object)
+    GROUP BY rid
+), screened AS (
+    SELECT k.*, CASE
+        WHEN status >= 400 THEN 'http_error'
+        WHEN content_type IS NULL OR NOT contains(content_type, 'application/json') THEN 'not_json'
+        WHEN NOT is_object THEN 'bad_json'
+        WHEN kind = 'genres' AND NOT list_contains(json_keys(body), 'genres') THEN 'missing_key'
+        WHEN kind = 'search' AND NOT coalesce(s.ok, true) THEN 'missing_key'
+    END AS reject_reason
+    FROM kinded k LEFT JOIN search_values s USING (rid)
+)"""
+
+RESPONSE_SCREENING_SQL = f"""WITH {SCREENED_CTE}
+SELECT request_id, page_no, url, status, kind, reject_reason FROM screened"""
+
+
+def _search_items_sql(max_pages: int) -> str:
+    return f"""WITH {SCREENED_CTE},
+used AS (SELECT * FROM screened WHERE kind = 'search' AND page_no BETWEEN 1 AND {max_pages}),
+bad_requests AS (
+    SELECT request_id FROM used GROUP BY request_id, page_no
+    HAVING count(DISTINCT coalesce(body, chr(0))) > 1 OR count(reject_reason) > 0
+), good AS (
+    SELECT DISTINCT request_id, page_no, body FROM used
+    WHERE request_id NOT IN (SELECT request_id FROM bad_requests)
+), typed AS (
+    SELECT request_id, page_no, key AS item_type,
+           json_extract(body, '$."' || key || '".items') AS items
+    FROM (SELECT *, unnest(json_keys(body)) AS key FROM good)
+), items AS (
+    SELECT request_id, page_no, item_type, i AS pos, json_extract(items, '$[' || (i - 1) || ']') AS item
+    FROM (SELECT *, unnest(generate_series(1, CAST(json_array_length(items) AS BIGINT))) AS i FROM typed
+          WHERE json_array_length(items) > 0)
+)
+SELECT request_id, item_type,
+       CAST(row_number() OVER (PARTITION BY request_id, item_type ORDER BY page_no, pos) AS INTEGER)
+           AS item_pos,
+       json_extract_string(item, '$.id') AS item_id, json_extract_string(item, '$.name') AS item_name
+FROM items"""
+
+
+SEARCH_ITEMS_FIRST_PAGE_SQL = _search_items_sql(1)
+SEARCH_ITEMS_FLATTEN_SQL = _search_items_sql(5)
+
+
+def _usable_pages_sql(kind: str) -> str:
+    return f"""WITH {SCREENED_CTE},
+ok AS (SELECT * FROM screened WHERE kind = '{kind}' AND reject_reason IS NULL),
+bad_requests AS (
+    SELECT request_id FROM ok GROUP BY request_id, page_no
+    HAVING count(DISTINCT coalesce(body, chr(0))) > 1
+), good AS (
+    SELECT DISTINCT request_id, page_no, body FROM ok
+    WHERE request_id NOT IN (SELECT request_id FROM bad_requests)
+)"""
+
+
+GENRE_SEEDS_SQL = _usable_pages_sql("genres") + """,
+listed AS (
+    SELECT request_id, page_no, i AS pos, json_extract_string(body, '$.genres[' || (i - 1) || ']') AS genre
+    FROM (SELECT *, unnest(generate_series(1, CAST(json_array_length(body, '$.genres') AS BIGINT))) AS i FROM good
+          WHERE json_array_length(body, '$.genres') > 0)
+)
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY page_no, pos) AS INTEGER)
+           AS genre_pos, genre
+FROM listed"""
+
+TRACK_DETAILS_SQL = _usable_pages_sql("tracks") + """,
+listed AS (
+    SELECT request_id, page_no, i AS pos, json_extract(body, '$.tracks[' || (i - 1) || ']') AS t
+    FROM (SELECT *, unnest(generate_series(1, CAST(json_array_length(body, '$.tracks') AS BIGINT))) AS i FROM good
+          WHERE json_type(body, '$.tracks') = 'ARRAY' AND json_array_length(body, '$.tracks') > 0)
+), numbered AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY page_no, pos) AS INTEGER)
+               AS item_pos
+    FROM listed
+)
+SELECT request_id, item_pos, json_extract_string(t, '$.id') AS track_id,
+       json_extract_string(t, '$.name') AS track_name,
+       TRY_CAST(json_extract(t, '$.duration_ms') AS INTEGER) AS duration_ms,
+       TRY_CAST(json_extract(t, '$.popularity') AS INTEGER) AS popularity
+FROM numbered WHERE json_type(t) <> 'NULL'"""

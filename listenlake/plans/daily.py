@@ -17,6 +17,7 @@ from listenlake.functions.draws import keep_with_probability
 from listenlake.functions.rules import parse_run_date
 from listenlake.functions.timefuncs import date_key_of_date, date_of_parts, utc_date_key
 from listenlake.operators import facts, plays, synthetic
+from listenlake.operators.facts import facts_cte
 from listenlake.sources import lake as lake_io
 from listenlake.sources import warehouse
 from listenlake.schemas import FACT_COLUMNS, LAKE_COLUMNS
@@ -300,3 +301,44 @@ def seed_month(spark: SparkSession, raw_tracks: DataFrame, database: str, locati
         events = day_events(dim_users, day, seed, cap=cap)
         month = events if month is None else month.unionByName(events)
     lake_io.append_events(month, lake_path)
+
+
+# Reference SQL (DuckDB, over views named after the raw tables) used by the tests.
+_LAKE_DAYS = """
+lake_days AS (
+    SELECT make_date(event_year, event_month, event_day) AS lake_date, *
+    FROM user_events
+    WHERE event_year IS NOT NULL AND event_month IS NOT NULL AND event_day IS NOT NULL
+)"""
+
+DAILY_TRANSFORM_SQL = facts_cte(
+    "(SELECT * FROM user_events WHERE event_year = 2024 AND event_month = 3 AND event_day = 15)"
+) + "\nSELECT * FROM facts"
+
+FACT_FULL_REBUILD_SQL = facts_cte() + "\nSELECT * FROM facts WHERE play_start_date_dim_id IS NOT NULL"
+
+_DAY_FACTS = facts_cte("lake_days", "lake_date").replace("WITH ", "WITH " + _LAKE_DAYS + ",", 1)
+
+LAKE_FACT_RECONCILE_SQL = _DAY_FACTS + """,
+stored AS (SELECT lake_date, count(*) AS lake_rows FROM lake_days GROUP BY ALL),
+paired AS (SELECT lake_date, count(*) AS plays FROM plays GROUP BY ALL),
+produced AS (
+    SELECT lake_date, count(*) AS fact_rows,
+           count(*) FILTER (WHERE play_start_date_dim_id
+                            = CAST(strftime(lake_date, '%Y%m%d') AS INTEGER)) AS written_rows
+    FROM facts GROUP BY ALL
+)
+SELECT s.lake_date, s.lake_rows, coalesce(p.plays, 0) AS plays,
+       coalesce(f.fact_rows, 0) AS fact_rows, coalesce(f.written_rows, 0) AS written_rows,
+       coalesce(f.fact_rows, 0) - coalesce(f.written_rows, 0) AS left_out
+FROM stored s LEFT JOIN paired p USING (lake_date) LEFT JOIN produced f USING (lake_date)"""
+
+DAILY_BACKFILL_SQL = _DAY_FACTS + """,
+requested AS (
+    SELECT DISTINCT CAST(try_strptime(data_date, '%Y-%m-%d') AS DATE) AS d FROM run_dates
+    WHERE job IN ('daily_run', 'daily_transform')
+      AND regexp_full_match(data_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+)
+SELECT user_dim_id, track_dim_id, play_duration_ms, play_start_date_dim_id FROM facts
+WHERE lake_date IN (SELECT d FROM requested)
+  AND play_start_date_dim_id = CAST(strftime(lake_date, '%Y%m%d') AS INTEGER)"""

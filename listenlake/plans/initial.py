@@ -48,3 +48,10 @@ def initial_load(spark: SparkSession, raw_tracks: DataFrame, profiles: DataFrame
     warehouse.create_warehouse(spark, database, location)
     load_dimensions(spark, raw_tracks, profiles, database, pool_fraction, seed)
     return dimension_counts(spark, database)
+
+
+# Reference SQL (DuckDB): dimension row counts after an initial load.
+INITIAL_LOAD_SQL = """
+SELECT 'dim_tracks' AS table_name, count(*) AS row_count FROM raw_tracks
+UNION ALL SELECT 'dim_users', count(*) FROM user_profiles
+UNION ALL SELECT 'dim_dates', 3653"""

@@ -109,3 +109,26 @@ def load_validated(events: DataFrame, lake_path: str, quarantine_path: str,
     append_events(judged.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS), lake_path)
     (judged.where(F.col("reject_reason").isNotNull())
      .write.mode("append").parquet(quarantine_path))
+
+
+# Reference SQL (DuckDB, over a ``user_events`` view) used by the tests.
+LAKE_ROWS_CTE = """
+lake_rows AS (
+    SELECT event_id, event_ts, event_name, ipv4, user_id, user_agent, track_id,
+           CAST(year(CAST(timezone('UTC', event_ts) AS DATE)) AS INTEGER) AS event_year,
+           CAST(month(CAST(timezone('UTC', event_ts) AS DATE)) AS INTEGER) AS event_month,
+           CAST(day(CAST(timezone('UTC', event_ts) AS DATE)) AS INTEGER) AS event_day
+    FROM user_events
+)"""
+
+LAKE_APPEND_SQL = f"WITH {LAKE_ROWS_CTE} SELECT * FROM lake_rows"
+
+VALIDATED_LAKE_LOAD_SQL = f"""WITH {LAKE_ROWS_CTE}
+SELECT * FROM lake_rows
+WHERE event_id IS NOT NULL AND event_ts IS NOT NULL AND event_name IS NOT NULL
+  AND ipv4 IS NOT NULL AND user_id IS NOT NULL AND user_agent IS NOT NULL AND track_id IS NOT NULL
+  AND regexp_full_match(user_id, '[0-9a-fA-F]{{22}}') AND event_name IN ('play', 'stop')"""
+
+LAKE_DAY_SCAN_SQL = """
+SELECT event_id, event_ts, event_name, ipv4, user_id, user_agent, track_id
+FROM user_events WHERE event_year = 2024 AND event_month = 3 AND event_day = 15"""

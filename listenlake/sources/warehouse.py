@@ -37,7 +37,7 @@ def describe_warehouse(spark: SparkSession, database: str = "dwh") -> DataFrame:
     """One row per column of the four tables as the catalog reports them."""
     rows = []
     for table in WAREHOUSE_TABLES:
-        for pos, col in enumerate(spark.catalog.listColumns(table, database), start=1):
+        for pos, col in enumerate(spark.catalog.listColumns(f"{database}.{table}"), start=1):
             rows.append((table, pos, col.name, col.dataType, bool(col.isPartition)))
     schema = T.StructType([
         T.StructField("table_name", T.StringType()), T.StructField("position", T.IntegerType()),
@@ -147,3 +147,36 @@ def replace_all_facts(spark: SparkSession, facts: DataFrame, table: str) -> Fact
     with partition_overwrite_mode(spark, "static"):
         typed.where(F.col(DATE_KEY).isNotNull()).write.insertInto(table, overwrite=True)
     return FactWriteReport(int(counts["dated"]), int(counts["nulls"]), 0, typed)
+
+
+# Reference SQL (DuckDB): the columns a freshly created warehouse reports.
+WAREHOUSE_COLUMNS_SQL = """
+SELECT * FROM (VALUES
+    ('dim_tracks', 1, 'track_dim_id', 'bigint', false),
+    ('dim_tracks', 2, 'track_id', 'string', false),
+    ('dim_tracks', 3, 'track_name', 'string', false),
+    ('dim_tracks', 4, 'artists', 'array<string>', false),
+    ('dim_tracks', 5, 'album_name', 'string', false),
+    ('dim_tracks', 6, 'track_genre', 'string', false),
+    ('dim_tracks', 7, 'duration_ms', 'int', false),
+    ('dim_users', 1, 'user_dim_id', 'bigint', false),
+    ('dim_users', 2, 'user_id', 'string', false),
+    ('dim_users', 3, 'username', 'string', false),
+    ('dim_users', 4, 'name', 'string', false),
+    ('dim_users', 5, 'sex', 'string', false),
+    ('dim_users', 6, 'address', 'string', false),
+    ('dim_users', 7, 'email', 'string', false),
+    ('dim_users', 8, 'birth_date', 'date', false),
+    ('dim_users', 9, 'track_ids', 'array<string>', false),
+    ('dim_dates', 1, 'date_dim_id', 'int', false),
+    ('dim_dates', 2, 'full_date', 'date', false),
+    ('dim_dates', 3, 'year', 'smallint', false),
+    ('dim_dates', 4, 'month', 'tinyint', false),
+    ('dim_dates', 5, 'day', 'tinyint', false),
+    ('dim_dates', 6, 'week_of_year', 'tinyint', false),
+    ('dim_dates', 7, 'day_of_week', 'tinyint', false),
+    ('fct_trackplays', 1, 'user_dim_id', 'bigint', false),
+    ('fct_trackplays', 2, 'track_dim_id', 'bigint', false),
+    ('fct_trackplays', 3, 'play_duration_ms', 'bigint', false),
+    ('fct_trackplays', 4, 'play_start_date_dim_id', 'int', true)
+) AS t(table_name, position, column_name, data_type, is_partition)"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listenlake.session import require_checkpoint_dir
+
 # Copies of one row are produced in chunks of this size, one chunk per task slot,
 # so a row that stands for millions of identical rows does not pin one task.
 COPY_CHUNK = 4096
@@ -38,11 +40,17 @@ def dense_ordered_keys(df: DataFrame, order_cols: list[str], key_col: str,
     consecutive keys. Nothing passes through one task: identical rows are counted
     map-side first, the distinct rows are range-partitioned on the order, each
     range is numbered locally, and a running total of the per-range counts (one
-    row per partition, a bounded table) gives each range its offset.
+    row per partition, a bounded table) gives each range its offset. This step
+    runs eagerly: it checkpoints the ranged rows.
     """
     counted = df.groupBy(*order_cols).agg(F.count(F.lit(1)).alias("_n"))
     ordered = [F.col(c).asc_nulls_first() for c in order_cols]
-    ranged = counted.repartitionByRange(*ordered).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from sampling, so the ranged rows are materialised once
+    # (to the shared checkpoint folder): the local numbering and the per-range
+    # counts must see exactly the same ranges.
+    require_checkpoint_dir(df.sparkSession)
+    ranged = (counted.repartitionByRange(*ordered)
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
     within = Window.partitionBy("_part").orderBy(*ordered).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_upto", F.sum("_n").over(within))

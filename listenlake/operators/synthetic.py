@@ -238,6 +238,12 @@ def synthetic_clickstream(users: DataFrame, start: str | dt.datetime, end: str |
     else:
         steps = max_steps(t0, t1, cap)
     k = F.col(key or "user_id")
+    # Each user costs a fold of up to ``steps`` clock steps: spread users over
+    # every core instead of leaving a small user table in one partition.
+    spark = users.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    users = users.repartition(slots, k)
     work = users.select(
         F.coalesce(F.col("user_id"), draw_hex(22, seed, "invented_user", k)).alias("user_id"),
         k.alias("_key"),
@@ -258,7 +264,10 @@ def synthetic_clickstream(users: DataFrame, start: str | dt.datetime, end: str |
         F.concat_ws(".", *octets).alias("ipv4"), agent.alias("user_agent"),
         (_event_times(start_us, end_us, steps, seed, kc) if steps > 0
          else F.array().cast("array<bigint>")).alias("_times"))
-    events = per_user.select("*", F.posexplode("_times").alias("_i", "_us"))
+    # The outer form keeps Spark from inferring a "non-empty _times" filter and
+    # pushing it (with the whole clock fold) below the repartition.
+    events = (per_user.select("*", F.posexplode_outer("_times").alias("_i", "_us"))
+              .where(F.col("_us").isNotNull()))
     pair = (F.col("_i") / 2).cast("int")
     track_idx = draw_int(F.lit(1), F.size("_tracks"), seed, f"pair_track:{run}", kc, pair).cast("int")
     return events.select(

@@ -280,8 +280,9 @@ def seed_month(spark: SparkSession, raw_tracks: DataFrame, database: str, locati
     """Seed an empty warehouse for load tests: invented users, then daily events.
 
     dim_tracks comes from the catalogue, dim_users from synthetic profiles with
-    the catalogue's track pool; every day from ``first_day`` to ``last_day`` is
-    generated as its own daily run would and all days are appended in one write.
+    the catalogue's track pool; then each day from ``first_day`` to
+    ``last_day`` is generated and appended as its own daily run would, one
+    bounded job per day.
     """
     from listenlake.operators import dimensions
 
@@ -294,13 +295,9 @@ def seed_month(spark: SparkSession, raw_tracks: DataFrame, database: str, locati
     profiles = synthetic.synthetic_profiles(spark, users, seed)
     warehouse.overwrite_dimension(spark, dimensions.user_dimension(profiles, pool),
                                   f"{database}.dim_users")
-    dim_users = spark.table(f"{database}.dim_users")
     days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    month = None
     for day in days:
-        events = day_events(dim_users, day, seed, cap=cap)
-        month = events if month is None else month.unionByName(events)
-    lake_io.append_events(month, lake_path)
+        generate_day(spark, database, lake_path, day, seed=seed, cap=cap)
 
 
 # Reference SQL (DuckDB, over views named after the raw tables) used by the tests.

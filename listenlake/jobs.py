@@ -392,7 +392,7 @@ def synthetic_profiles(spark: SparkSession, tables: str) -> DataFrame:
 def synthetic_clickstream(spark: SparkSession, tables: str) -> DataFrame:
     """One day of capped synthetic events for the day's active users."""
     users = user_dim(spark, tables)
-    active = dimensions.active_users(users.select("*"), DEFAULT_DAY, seed=DEFAULT_SEED)
+    active = dimensions.active_users(users, DEFAULT_DAY, seed=DEFAULT_SEED)
     start = dt.datetime.combine(DEFAULT_DAY, dt.time(), dt.timezone.utc)
     return synthetic.synthetic_clickstream(active, start, start + dt.timedelta(days=1), cap=100,
                                            seed=DEFAULT_SEED)

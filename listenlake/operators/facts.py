@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from listenlake.functions.timefuncs import utc_date_key
 from listenlake.operators.dimensions import TRACK_DIMENSION_CTE, USER_KEYS_CTE

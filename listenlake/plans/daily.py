@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from listenlake.functions.draws import keep_with_probability
 from listenlake.functions.rules import parse_run_date
 from listenlake.functions.timefuncs import date_key_of_date, date_of_parts, utc_date_key
-from listenlake.operators import facts, plays, synthetic
+from listenlake.operators import dimensions, facts, plays, synthetic
 from listenlake.operators.facts import facts_cte
 from listenlake.sources import lake as lake_io
 from listenlake.sources import warehouse
@@ -284,8 +284,6 @@ def seed_month(spark: SparkSession, raw_tracks: DataFrame, database: str, locati
     ``last_day`` is generated and appended as its own daily run would, one
     bounded job per day.
     """
-    from listenlake.operators import dimensions
-
     if first_day > last_day:
         raise ValueError("first_day must not be after last_day")
     warehouse.create_warehouse(spark, database, location)

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.operators.quality import validate_events
-from listenlake.schemas import EVENT_COLUMNS, LAKE_COLUMNS, LAKE_SCHEMA, PARTITION_COLUMNS
+from listenlake.schemas import (EVENT_COLUMNS, EVENT_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA,
+                                PARTITION_COLUMNS)
 from listenlake.sources.lake import with_partition_columns
 
 BATCH_COLUMN = "batch_id"
@@ -83,9 +85,6 @@ def validated_ingest(stream: DataFrame, lake_path: str, quarantine_path: str, ch
 
 def read_validated(spark: SparkSession, lake_path: str, quarantine_path: str) -> DataFrame:
     """Lake rows (reason NULL) and quarantined rows, with the seven event columns."""
-    from listenlake.schemas import EVENT_SCHEMA
-    from pyspark.sql import types as T
-
     lake_schema = T.StructType(LAKE_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     quarantine_schema = T.StructType(EVENT_SCHEMA.fields + [
         T.StructField("reject_reason", T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())])

@@ -19,7 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.operators import dimensions, facts, plays, quality, reports, responses, synthetic
+from listenlake.operators import (dimensions, facts, plays, quality, reports, responses,
+                                  sessions, synthetic)
 from listenlake.plans import daily, initial
 from listenlake.schemas import FACT_COLUMNS, LAKE_COLUMNS
 from listenlake.session import work_root
@@ -364,6 +365,11 @@ def approx_play_duration_quantiles(spark: SparkSession, tables: str) -> DataFram
     return reports.approx_play_duration_quantiles(whole_lake_facts(spark, tables))
 
 
+def listening_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each listener's plays split into sessions at pauses longer than 30 minutes."""
+    return sessions.listening_sessions(whole_lake_plays(spark, tables))
+
+
 def year_in_review(spark: SparkSession, tables: str) -> DataFrame:
     """Per listener and year: totals and favourite track, artist, genre and weekday."""
     return reports.year_in_review(_dated_facts(spark, tables), track_dim(spark, tables),

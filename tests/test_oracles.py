@@ -6,7 +6,8 @@ from conftest import data_root
 from oracle import diff, duckdb_rows, spark_rows
 
 from listenlake import jobs
-from listenlake.operators import dimensions, facts, plays, quality, reports, responses
+from listenlake.operators import (dimensions, facts, plays, quality, reports, responses,
+                                  sessions)
 from listenlake.plans import daily, initial
 from listenlake.sources import lake, warehouse
 from listenlake.streaming import jobs as stream_jobs
@@ -50,6 +51,7 @@ CASES = {
     "top_genres_per_user": (jobs.top_genres_per_user, reports.TOP_GENRES_PER_USER_SQL),
     "listening_by_weekday": (jobs.listening_by_weekday, reports.LISTENING_BY_WEEKDAY_SQL),
     "track_daily_listeners": (jobs.track_daily_listeners, reports.TRACK_DAILY_LISTENERS_SQL),
+    "listening_sessions": (jobs.listening_sessions, sessions.LISTENING_SESSIONS_SQL),
     "stream_lake_ingest": (stream_jobs.stream_lake_ingest, lake.LAKE_APPEND_SQL),
     "stream_event_validation": (stream_jobs.stream_event_validation, quality.EVENT_VALIDATION_SQL),
     "stream_play_durations": (stream_jobs.stream_play_durations, plays.PLAY_DURATIONS_SQL),

@@ -12,14 +12,6 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01, sf0.1 and odd table sets."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding the test table sets")
-    return root.rstrip("/")
-
-
 @pytest.fixture(scope="session")
 def spark():
     from listenlake.session import build_session

@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import data_root
+from datadir import data_root
 from pyspark.sql import functions as F
 
 from listenlake.plans import daily, initial

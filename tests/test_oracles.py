@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_root
+from datadir import data_root
 from oracle import diff, duckdb_rows, spark_rows
 
 from listenlake import jobs

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import data_root
+from datadir import data_root
 from events import events_df
 
 from listenlake import jobs

@@ -4,7 +4,7 @@ import math
 import random
 from collections import defaultdict
 
-from conftest import data_root
+from datadir import data_root
 from pyspark.sql import functions as F
 
 from listenlake import jobs

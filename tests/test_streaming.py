@@ -4,7 +4,7 @@ import os
 import shutil
 from collections import Counter
 
-from conftest import data_root
+from datadir import data_root
 from oracle import spark_rows
 from pyspark.sql import functions as F
 

@@ -258,6 +258,11 @@ def event_validation(spark: SparkSession, tables: str) -> DataFrame:
     return quality.validate_events(events_table(spark, tables))
 
 
+def catalogue_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalogue rows with malformed artists, titles, durations or genres."""
+    return quality.catalogue_anomalies(read_table(spark, tables, "raw_tracks"))
+
+
 def lake_duplicate_events(spark: SparkSession, tables: str) -> DataFrame:
     """Event ids stored more than once."""
     return quality.duplicate_events(events_table(spark, tables))

@@ -150,6 +150,46 @@ def date_key_coverage(facts: DataFrame, calendar: DataFrame) -> DataFrame:
                          F.coalesce(F.col("_in"), F.lit(False)).alias("in_calendar"))
 
 
+
+# Catalogue rules, checked in this order: the first failing one is reported.
+CATALOGUE_RULES = ("missing_artists", "bad_artist_list", "missing_title", "padded_title",
+                   "bad_duration", "unnormalised_genre")
+_EDGE_SPACE = r"^\s+|\s+$"
+
+
+def _padded(col: str) -> F.Column:
+    return F.col(col) != F.regexp_replace(F.col(col), _EDGE_SPACE, "")
+
+
+def catalogue_anomalies(raw_tracks: DataFrame) -> DataFrame:
+    """Catalogue rows breaking a catalogue rule: the first rule broken and how many.
+
+    Rules: artists NULL or blank; an artist piece that is empty or has spaces
+    at its edges ('a;;b', 'a; b', 'a;'); track name NULL; track or album name
+    with white space at either end; duration NULL or not positive; genre NULL
+    or not already lower case without surrounding white space. A row-level
+    check: no shuffle.
+    """
+    row_id = raw_tracks.columns[0]
+    pieces = F.split(F.col("artists"), ";")
+    checks = [
+        F.col("artists").isNull() | (F.regexp_replace("artists", _EDGE_SPACE, "") == ""),
+        F.exists(pieces, lambda a: (a == "") | (a != F.regexp_replace(a, _EDGE_SPACE, ""))),
+        F.col("track_name").isNull(),
+        _padded("track_name") | _padded("album_name"),
+        F.col("duration_ms").isNull() | (F.col("duration_ms") <= 0),
+        F.col("track_genre").isNull()
+        | (F.col("track_genre") != F.lower(F.regexp_replace("track_genre", _EDGE_SPACE, ""))),
+    ]
+    flags = [F.coalesce(c, F.lit(False)) for c in checks]
+    first = F.lit(None).cast("string")
+    for rule, flag in reversed(list(zip(CATALOGUE_RULES, flags))):
+        first = F.when(flag, F.lit(rule)).otherwise(first)
+    count = sum((f.cast("int") for f in flags[1:]), flags[0].cast("int"))
+    return (raw_tracks.select(F.col(row_id).cast("bigint").alias("row_index"), "track_id",
+                              first.alias("anomaly"), count.alias("anomaly_count"))
+            .where(F.col("anomaly").isNotNull()))
+
 # Reference SQL (DuckDB, over views named after the raw tables) used by the tests.
 EVENT_VALIDATION_SQL = """
 SELECT event_id, event_ts, event_name, ipv4, user_id, user_agent, track_id,
@@ -238,3 +278,25 @@ DATE_KEY_COVERAGE_SQL = FACTS_CTE + ", " + CALENDAR_CTE + """
 SELECT play_start_date_dim_id, count(*) AS fact_rows,
        play_start_date_dim_id IN (SELECT date_dim_id FROM calendar) AS in_calendar
 FROM facts WHERE play_start_date_dim_id IS NOT NULL GROUP BY play_start_date_dim_id"""
+
+CATALOGUE_ANOMALIES_SQL = r"""
+WITH flagged AS (
+    SELECT row_index, track_id,
+        coalesce(artists IS NULL OR regexp_replace(artists, '^\s+|\s+$', '', 'g') = '', false) AS f1,
+        coalesce(list_bool_or(list_transform(string_split(artists, ';'),
+                 lambda a: a = '' OR a <> regexp_replace(a, '^\s+|\s+$', '', 'g'))), false) AS f2,
+        track_name IS NULL AS f3,
+        coalesce(track_name <> regexp_replace(track_name, '^\s+|\s+$', '', 'g'), false)
+            OR coalesce(album_name <> regexp_replace(album_name, '^\s+|\s+$', '', 'g'), false) AS f4,
+        coalesce(duration_ms IS NULL OR duration_ms <= 0, false) AS f5,
+        coalesce(track_genre IS NULL
+                 OR track_genre <> lower(regexp_replace(track_genre, '^\s+|\s+$', '', 'g')), false) AS f6
+    FROM raw_tracks
+)
+SELECT row_index, track_id,
+       CASE WHEN f1 THEN 'missing_artists' WHEN f2 THEN 'bad_artist_list'
+            WHEN f3 THEN 'missing_title' WHEN f4 THEN 'padded_title'
+            WHEN f5 THEN 'bad_duration' WHEN f6 THEN 'unnormalised_genre' END AS anomaly,
+       CAST(f1 AS INTEGER) + CAST(f2 AS INTEGER) + CAST(f3 AS INTEGER) + CAST(f4 AS INTEGER)
+           + CAST(f5 AS INTEGER) + CAST(f6 AS INTEGER) AS anomaly_count
+FROM flagged WHERE f1 OR f2 OR f3 OR f4 OR f5 OR f6"""

@@ -101,3 +101,22 @@ def test_active_users_draw_per_day(spark):
     d2 = {r.user_id for r in dimensions.active_users(users, "2024-03-02", seed=1).collect()}
     assert d1 == d1b and d1 != d2
     assert abs(len(d1) - 500) <= 4 * (5000 * 0.1 * 0.9) ** 0.5
+
+
+def test_catalogue_anomaly_rules(spark):
+    from listenlake.operators.quality import catalogue_anomalies
+
+    # made-up catalogue rows, one per rule, plus a clean one
+    rows = [(0, "ok", "a;b", "al", "n", 1000, "pop"),
+            (1, "t1", " ", "al", "n", 1000, "pop"),
+            (2, "t2", "a;;b", "al", "n", 1000, "pop"),
+            (3, "t3", "a", "al", None, 1000, "pop"),
+            (4, "t4", "a", " al", "n", 1000, "pop"),
+            (5, "t5", "a", "al", "n", 0, "pop"),
+            (6, "t6", "a", "al", "n", 1000, "Pop "),
+            (7, "t7", "a; b", "al", " n", None, None)]
+    got = {r.row_index: (r.anomaly, r.anomaly_count)
+           for r in catalogue_anomalies(spark.createDataFrame(rows, RAW_SCHEMA)).collect()}
+    assert got == {1: ("missing_artists", 2), 2: ("bad_artist_list", 1), 3: ("missing_title", 1),
+                   4: ("padded_title", 1), 5: ("bad_duration", 1), 6: ("unnormalised_genre", 1),
+                   7: ("bad_artist_list", 4)}

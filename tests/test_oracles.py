@@ -18,6 +18,7 @@ CASES = {
     "date_dimension": (jobs.date_dimension, dimensions.DATE_DIMENSION_SQL),
     "surrogate_keys": (jobs.surrogate_keys, dimensions.SURROGATE_KEYS_SQL),
     "catalogue_duplicates": (jobs.catalogue_duplicates, dimensions.CATALOGUE_DUPLICATES_SQL),
+    "catalogue_anomalies": (jobs.catalogue_anomalies, quality.CATALOGUE_ANOMALIES_SQL),
     "warehouse_create": (jobs.warehouse_create, warehouse.WAREHOUSE_COLUMNS_SQL),
     "initial_load": (jobs.initial_load, initial.INITIAL_LOAD_SQL),
     "daily_backfill": (jobs.daily_backfill, daily.DAILY_BACKFILL_SQL),

@@ -133,7 +133,7 @@ def date_dimension(spark: SparkSession, start: str | dt.date = CALENDAR_START,
         F.dayofweek("full_date").cast("tinyint").alias("day_of_week"))
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) used by the tests.
+# Expected-result SQL (DuckDB, over views named after the raw tables) used by the tests.
 TRACK_DIMENSION_CTE = """
 dim_tracks AS (
     SELECT row_index + 1 AS track_dim_id, track_id, track_name,

@@ -45,7 +45,7 @@ def fact_trackplays(events: DataFrame, users: DataFrame, tracks: DataFrame) -> D
     return fact_rows_from_plays(play_durations(events), users, tracks)
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) used by the tests.
+# Expected-result SQL (DuckDB, over views named after the raw tables) used by the tests.
 DEDUP_TRACKS_CTE = TRACK_DIMENSION_CTE.replace("dim_tracks AS (", "all_tracks AS (", 1) + """,
 dim_tracks AS (
     SELECT * FROM all_tracks

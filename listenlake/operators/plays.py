@@ -140,7 +140,7 @@ def orphan_stops(events: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> Data
     return rows.select("event_id", "event_ts", "user_id", "track_id")
 
 
-# Reference SQL (DuckDB, over a ``user_events`` view) stating what the pairing
+# Expected-result SQL (DuckDB, over a ``user_events`` view) stating what the pairing
 # returns, used by the tests as an independent check.
 def marked_events_cte(source: str = "user_events", scope: str = "") -> str:
     """CTEs ``marked``, ``play_parts`` and ``plays`` over ``source``, paired within ``scope``."""

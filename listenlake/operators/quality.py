@@ -190,7 +190,7 @@ def catalogue_anomalies(raw_tracks: DataFrame) -> DataFrame:
                               first.alias("anomaly"), count.alias("anomaly_count"))
             .where(F.col("anomaly").isNotNull()))
 
-# Reference SQL (DuckDB, over views named after the raw tables) used by the tests.
+# Expected-result SQL (DuckDB, over views named after the raw tables) used by the tests.
 EVENT_VALIDATION_SQL = """
 SELECT event_id, event_ts, event_name, ipv4, user_id, user_agent, track_id,
        CASE WHEN event_id IS NULL OR event_ts IS NULL OR event_name IS NULL OR ipv4 IS NULL

@@ -177,7 +177,7 @@ def year_in_review(facts: DataFrame, tracks: DataFrame, calendar: DataFrame,
                     "top_day_of_week"))
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) used by the tests.
+# Expected-result SQL (DuckDB, over views named after the raw tables) used by the tests.
 _DATED = FACTS_CTE + """,
 dated AS (SELECT * FROM facts WHERE play_start_date_dim_id IS NOT NULL)"""
 

@@ -132,7 +132,7 @@ def track_details(responses: DataFrame) -> DataFrame:
                     F.col("_t.popularity").alias("popularity")))
 
 
-# Reference SQL (DuckDB, over an ``api_responses`` view) used by the tests.
+# Expected-result SQL (DuckDB, over an ``api_responses`` view) used by the tests.
 SCREENED_CTE = r"""
 pages AS (
     SELECT *, row_number() OVER () AS rid,

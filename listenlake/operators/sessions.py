@@ -80,7 +80,7 @@ def listening_sessions(plays: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES,
                     "plays", "distinct_tracks", "total_play_ms"))
 
 
-# Reference SQL (DuckDB, over a ``user_events`` view) used by the tests.
+# Expected-result SQL (DuckDB, over a ``user_events`` view) used by the tests.
 LISTENING_SESSIONS_SQL = f"""WITH {MARKED_EVENTS_CTE},
 timed AS (
     SELECT user_id, track_id, play_start_ts, play_duration_ms, epoch_us(play_start_ts) AS s,

@@ -298,7 +298,7 @@ def seed_month(spark: SparkSession, raw_tracks: DataFrame, database: str, locati
         generate_day(spark, database, lake_path, day, seed=seed, cap=cap)
 
 
-# Reference SQL (DuckDB, over views named after the raw tables) used by the tests.
+# Expected-result SQL (DuckDB, over views named after the raw tables) used by the tests.
 _LAKE_DAYS = """
 lake_days AS (
     SELECT make_date(event_year, event_month, event_day) AS lake_date, *

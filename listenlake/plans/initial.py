@@ -50,7 +50,7 @@ def initial_load(spark: SparkSession, raw_tracks: DataFrame, profiles: DataFrame
     return dimension_counts(spark, database)
 
 
-# Reference SQL (DuckDB): dimension row counts after an initial load.
+# Expected-result SQL (DuckDB): dimension row counts after an initial load.
 INITIAL_LOAD_SQL = """
 SELECT 'dim_tracks' AS table_name, count(*) AS row_count FROM raw_tracks
 UNION ALL SELECT 'dim_users', count(*) FROM user_profiles

@@ -110,7 +110,7 @@ def load_validated(events: DataFrame, lake_path: str, quarantine_path: str,
      .write.mode("append").parquet(quarantine_path))
 
 
-# Reference SQL (DuckDB, over a ``user_events`` view) used by the tests.
+# Expected-result SQL (DuckDB, over a ``user_events`` view) used by the tests.
 LAKE_ROWS_CTE = """
 lake_rows AS (
     SELECT event_id, event_ts, event_name, ipv4, user_id, user_agent, track_id,

@@ -149,7 +149,7 @@ def replace_all_facts(spark: SparkSession, facts: DataFrame, table: str) -> Fact
     return FactWriteReport(int(counts["dated"]), int(counts["nulls"]), 0, typed)
 
 
-# Reference SQL (DuckDB): the columns a freshly created warehouse reports.
+# Expected-result SQL (DuckDB): the columns a freshly created warehouse reports.
 WAREHOUSE_COLUMNS_SQL = """
 SELECT * FROM (VALUES
     ('dim_tracks', 1, 'track_dim_id', 'bigint', false),

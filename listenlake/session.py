@@ -5,15 +5,37 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every listenlake job expects: UTC session clock, adaptive execution
-# with skew-join splitting, and exact (ANSI) arithmetic.
+# with skew-join splitting, exact (ANSI) arithmetic, and an explicit bound on
+# what adaptive execution may broadcast after measuring a join side.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.ansi.enabled": "true",
 }
 
+_MB = 1 << 20
+
+
+def sizing_conf(lake_bytes: int, shuffle_share: float = 0.3,
+                target_partition_bytes: int = 256 * _MB) -> dict[str, str]:
+    """Shuffle and scan sizing for a lake of ``lake_bytes`` compressed parquet.
+
+    The initial shuffle partition count is set so that the shuffled share of
+    the lake lands near ``target_partition_bytes`` per partition (adaptive
+    execution then merges small ones and splits skewed ones); scans are split
+    at the same size so a task's input fits executor memory.
+    """
+    partitions = max(200, min(200_000, int(lake_bytes * shuffle_share / target_partition_bytes) + 1))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+    }
+
 
 def build_session(app_name: str = "listenlake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:

@@ -120,3 +120,11 @@ def test_catalogue_anomaly_rules(spark):
     assert got == {1: ("missing_artists", 2), 2: ("bad_artist_list", 1), 3: ("missing_title", 1),
                    4: ("padded_title", 1), 5: ("bad_duration", 1), 6: ("unnormalised_genre", 1),
                    7: ("bad_artist_list", 4)}
+
+
+def test_sizing_grows_with_the_lake():
+    from listenlake.session import sizing_conf
+
+    small, large = sizing_conf(10 << 20), sizing_conf(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert 100_000 <= int(large["spark.sql.shuffle.partitions"]) <= 200_000

@@ -98,14 +98,13 @@ def with_lake_date(events: DataFrame) -> DataFrame:
                              date_of_parts("event_year", "event_month", "event_day"))
 
 
-def day_scoped_facts(events: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Fact rows per lake day as each day's own transform returns them.
-
-    Input: lake rows with partition values. Output: ``lake_date`` plus the fact
-    columns; events are paired within their lake day only.
-    """
+def day_scoped_plays(events: DataFrame) -> DataFrame:
+    """Plays per lake day, each day paired on its own rows (``lake_date`` first)."""
     scoped = with_lake_date(events).where(F.col("lake_date").isNotNull())
-    day_plays = plays.play_durations(scoped, scope=["lake_date"])
+    return plays.play_durations(scoped, scope=["lake_date"])
+
+
+def facts_from_day_plays(day_plays: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:
     keyed = facts.lookup_track_keys(
         facts.lookup_user_keys(
             day_plays.select("lake_date", "user_id", "track_id", "play_duration_ms",
@@ -114,6 +113,15 @@ def day_scoped_facts(events: DataFrame, users: DataFrame, tracks: DataFrame) ->
     return keyed.select("lake_date", *FACT_COLUMNS)
 
 
+def day_scoped_facts(events: DataFrame, users: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Fact rows per lake day as each day's own transform returns them.
+
+    Input: lake rows with partition values. Output: ``lake_date`` plus the fact
+    columns; events are paired within their lake day only.
+    """
+    return facts_from_day_plays(day_scoped_plays(events), users, tracks)
+
+
 def valid_requested_days(run_dates: DataFrame) -> DataFrame:
     """Distinct valid yyyy-MM-dd dates requested for daily_run or daily_transform."""
     return (run_dates.where(F.col("job").isin(*DAILY_JOBS))
@@ -207,9 +215,9 @@ def lake_fact_reconcile(lake: DataFrame, users: DataFrame, tracks: DataFrame) ->
     """Per lake day: stored rows, paired plays, fact rows produced and written, left out."""
     dated = with_lake_date(lake).where(F.col("lake_date").isNotNull())
     lake_rows = dated.groupBy("lake_date").agg(F.count(F.lit(1)).alias("lake_rows"))
-    day_plays = (plays.play_durations(dated, scope=["lake_date"])
-                 .groupBy("lake_date").agg(F.count(F.lit(1)).alias("plays")))
-    day_facts = (day_scoped_facts(dated.select(*LAKE_COLUMNS), users, tracks)
+    paired = day_scoped_plays(dated.select(*LAKE_COLUMNS))
+    day_plays = paired.groupBy("lake_date").agg(F.count(F.lit(1)).alias("plays"))
+    day_facts = (facts_from_day_plays(paired, users, tracks)
                  .groupBy("lake_date")
                  .agg(F.count(F.lit(1)).alias("fact_rows"),
                       F.count_if(F.col("play_start_date_dim_id")

@@ -76,7 +76,10 @@ class PlayState:
         return self.spark.read.parquet(self.plays)
 
     def replace_buckets(self, plays: DataFrame) -> None:
-        (plays.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Sorted by date key inside each file, so the per-day fact refresh skips
+        # row groups of other days through parquet min/max statistics.
+        (plays.hint("rebalance", BUCKET).sortWithinPartitions("play_start_date_dim_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.plays))
 
     def update(self, batch: DataFrame, batch_id: int) -> list[int]:

@@ -110,3 +110,24 @@ def test_fact_days_replace_only_days_written(spark, scratch):
     big = _facts(spark, [(1, 1, 3_000_000_000, 20240317)])
     warehouse.write_fact_days(spark, big, table)
     assert spark.table(table).where(F.col("play_duration_ms") > 2 ** 31).count() == 1
+
+
+def test_validation_reasons_and_strict_mode(spark, scratch):
+    from listenlake.operators.quality import validate_events
+
+    good = "d" * 22
+    rows = [("v1", dt.datetime(2024, 3, 1), "play", good, "t"),
+            ("v2", dt.datetime(2024, 3, 1), "pause", good, "t"),
+            ("v3", dt.datetime(2024, 3, 1), "play", "_", "t"),
+            ("v4", dt.datetime(2024, 3, 1), "play", "d" * 21, "t"),
+            ("v5", None, "play", good, "t")]
+    ev = events_df(spark, rows)
+    got = {r.event_id: r.reject_reason for r in validate_events(ev).collect()}
+    assert got == {"v1": None, "v2": "bad_event_name", "v3": "bad_user_id",
+                   "v4": "bad_user_id", "v5": "missing_field"}
+    assert validate_events(ev.where("event_id = 'v1'"), strict=True).count() == 1
+    with pytest.raises(Exception):
+        validate_events(ev, strict=True).collect()
+    lake.load_validated(ev, scratch + "/lake", scratch + "/quarantine")
+    assert [r.event_id for r in lake.read_lake(spark, scratch + "/lake").collect()] == ["v1"]
+    assert spark.read.parquet(scratch + "/quarantine").count() == 4

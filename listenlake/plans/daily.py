@@ -194,11 +194,8 @@ def transform_days(spark: SparkSession, database: str, lake: DataFrame,
     own_day = day_facts.where(
         F.col("play_start_date_dim_id") == date_key_of_date(F.col("lake_date")))
     written = warehouse.write_fact_days(spark, own_day.select(*FACT_COLUMNS), table)
-    # One row per written day: control data for clearing days that came out empty.
-    written_keys = {r[0] for r in written.rows.select("play_start_date_dim_id")
-                    .distinct().collect()}
     for day in days:
-        if date_key(day) not in written_keys:
+        if date_key(day) not in written.date_keys:
             warehouse.clear_fact_day(spark, table, date_key(day))
     return written
 
@@ -273,7 +270,8 @@ def reprocess_late_days(spark: SparkSession, database: str, lake: DataFrame,
     days = sorted(r["lake_date"] for r in found)
     written = transform_days(spark, database, lake, days) if days else None
     per_day = ({} if written is None else
-               {r[0]: r[1] for r in written.rows.groupBy("play_start_date_dim_id").count().collect()})
+               {r[0]: r[1] for r in written.rows.groupBy("play_start_date_dim_id").count().collect()
+                if r[0] is not None})
     record_build(spark, lake, days, log_path)
     out = [(r["lake_date"], r["built_rows"], r["lake_rows"], per_day.get(date_key(r["lake_date"]), 0))
            for r in found]

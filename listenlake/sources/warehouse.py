@@ -88,6 +88,7 @@ class FactWriteReport:
     null_date_key_rows: int
     other_date_key_rows: int = 0
     rows: DataFrame | None = None
+    date_keys: tuple[int, ...] = ()
 
 
 def write_fact_days(spark: SparkSession, facts: DataFrame, table: str) -> FactWriteReport:
@@ -99,11 +100,12 @@ def write_fact_days(spark: SparkSession, facts: DataFrame, table: str) -> FactWr
     """
     require_checkpoint_dir(spark)
     typed = _typed_for(spark, facts.select(*FACT_COLUMNS), table).checkpoint(eager=True)
-    counts = typed.agg(F.count_if(F.col(DATE_KEY).isNull()).alias("nulls"),
-                       F.count_if(F.col(DATE_KEY).isNotNull()).alias("dated")).first()
+    # One row per date key (bounded by the days written): counts and the key list.
+    per_key = {r[0]: r[1] for r in typed.groupBy(DATE_KEY).count().collect()}
+    nulls = per_key.pop(None, 0)
     with partition_overwrite_mode(spark, "dynamic"):
         typed.where(F.col(DATE_KEY).isNotNull()).write.insertInto(table, overwrite=True)
-    return FactWriteReport(int(counts["dated"]), int(counts["nulls"]), 0, typed)
+    return FactWriteReport(sum(per_key.values()), nulls, 0, typed, tuple(sorted(per_key)))
 
 
 def clear_fact_day(spark: SparkSession, table: str, date_key: int) -> None:

@@ -141,9 +141,8 @@ def maintain_facts(stream: DataFrame, state: PlayState, users: DataFrame, tracks
                  .select(*PLAY_COLUMNS))
         rows = fact_rows_from_plays(plays, users, tracks)
         written = warehouse.write_fact_days(spark, rows, fact_table)
-        present = {r[0] for r in written.rows.select("play_start_date_dim_id").distinct().collect()}
         for key in day_keys:
-            if key not in present:
+            if key not in written.date_keys:
                 warehouse.clear_fact_day(spark, fact_table, key)
 
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)

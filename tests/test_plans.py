@@ -57,3 +57,8 @@ def test_only_bounded_tables_are_forced_to_broadcast(spark):
         .optimizedPlan().toString()
     # plus the calendar: one row per day of a fixed span
     assert weekday_plan.count("broadcast") == 2
+
+
+def test_sessions_have_no_single_partition_step(spark):
+    plan = plan_text(jobs.listening_sessions(spark, f"{data_root()}/sf0.01"))
+    assert "SinglePartition" not in plan

@@ -24,7 +24,7 @@ WORD_END = "</w>"
 BLANKS = "\t\n\r\x0b\x0c"
 # Python splits at these four as well; the tokenizers treat them as symbols.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 # Words share beginnings; those of up to this many characters are worked out once.
 SHARED = 24
 PROBES = ("Word", "ÉTÉ", "straße", "naïve", "слово", "漢字", "a", "thereabouts")

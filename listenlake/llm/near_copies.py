@@ -8,11 +8,12 @@ tasks of bounded size, and what hangs together forms a class.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm.words import FACTOR, word_hashes
@@ -96,12 +97,21 @@ def overlap_links(bags: list[tuple[np.ndarray, np.ndarray]], similarity: float)
     """Links that join all bags hanging together by pairs of at least ``similarity``.
 
     A copy number makes every occurrence of a shingle an element of its own, so
-    shared elements are the overlap of the multisets. Each bag is compared once
-    with those not yet linked, through an index from element to bags.
+    shared elements are the overlap of the multisets. Two bags this much alike
+    share one of their rarest elements, so only those are indexed, and passages
+    that many texts share bring no candidates. Each bag is compared once, with
+    the candidates not yet linked.
     """
     elements = [mix(np.repeat(own, counts) + (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))
                     .astype(np.uint64) * FACTOR) for own, counts in bags]
     sizes = np.array([len(own) for own in elements])
+    bounds = np.cumsum([0, *sizes])
+    every, number, frequency = np.unique(np.concatenate([np.empty(0, np.uint64), *elements]), return_inverse=True, return_counts=True)
+    # Elements by their place in ascending order of frequency.
+    rank = np.empty(len(every), np.int64)
+    rank[np.argsort(frequency, kind="stable")] = np.arange(len(every))
+    ranked = [np.sort(rank[number[start:end]]) for start, end in zip(bounds, bounds[1:], strict=False)]
+    rarest = [own[:len(own) - int(np.ceil(similarity * len(own) - 1e-9)) + 1] for own in ranked]
     left, links, indexed = np.ones(len(bags), bool), [], 0
     waiting: list[int] = []
     while left.any():
@@ -111,50 +121,76 @@ def overlap_links(bags: list[tuple[np.ndarray, np.ndarray]], similarity: float)
         if not indexed or left.sum() * 2 < indexed:
             members = np.flatnonzero(left)
             indexed = max(1, len(members))
-            keys = np.concatenate([np.empty(0, np.uint64), *[elements[at] for at in members]])
-            order = np.argsort(keys)
-            keys, holders = keys[order], np.repeat(members, sizes[members])[order]
+            keys = np.concatenate([np.empty(0, np.int64), *[rarest[at] for at in members]])
+            order = np.argsort(keys, kind="stable")
+            keys, holders = keys[order], np.repeat(members, [len(rarest[at]) for at in members])[order]
         at = waiting.pop()
-        low, high = np.searchsorted(keys, elements[at]), np.searchsorted(keys, elements[at], "right")
+        low, high = np.searchsorted(keys, rarest[at]), np.searchsorted(keys, rarest[at], "right")
         count = high - low
-        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)
-        shared = np.bincount(holders[place], minlength=len(bags))
-        alike = left & (shared > 0) & (shared >= similarity * (sizes + sizes[at] - shared) - 1e-9)
-        near = np.flatnonzero(alike).tolist()
-        links += [(at, other) for other in near]
-        left[near] = False
-        waiting += near
+        near = np.unique(holders[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)])
+        near = near[left[near] & (np.minimum(sizes[near], sizes[at]) >= similarity * np.maximum(sizes[near], sizes[at]) - 1e-9)]
+        if len(near):
+            other = np.concatenate([ranked[one] for one in near])
+            found = ranked[at][np.minimum(np.searchsorted(ranked[at], other), sizes[at] - 1)] == other
+            shared = np.add.reduceat(found, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            near = near[shared >= similarity * (sizes[near] + sizes[at] - shared) - 1e-9]
+            links += [(at, one) for one in near.tolist()]
+            left[near] = False
+            waiting += near.tolist()
     return links
 
 
+def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The links of one partition as links from every node to the lowest one it hangs together with."""
+    lower: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (up := lower.setdefault(node, node)) != node:
+            lower[node] = lower[up]
+            node = up
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist(), strict=True):
+            first, second = sorted((root(a), root(b)))
+            lower[second] = first
+    pairs = [(node, root(node)) for node in list(lower)]
+    yield pd.DataFrame([pair for pair in pairs if pair[0] != pair[1]], columns=["a", "b"], dtype="int64")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for the ends ``a`` and ``b`` of ``links``; nodes that hang together share a root.
 
-    In each step every node follows its neighbour that comes first in a random
-    order, and links then join the followed nodes; this goes on until no link
-    is left, for a number of steps that grows with the logarithm of the longest
-    chain. Each step is checkpointed.
+    In each step every node follows the first of its neighbours and itself, and
+    links then join the followed nodes, until no link is left. Nodes are ordered
+    by number and by a hash in turn: the first settles groups around one node at
+    once, the second halves long chains, so few steps are needed either way.
+    Before each step, every partition settles its own links, which ends the work
+    as soon as they fit in one. What each step leaves is checkpointed.
     """
     require_checkpoint_dir(links.sparkSession)
-    links = links.where("a <> b").select("a", "b").distinct().checkpoint()
-    roots, step = None, 0
+    schema = "a bigint, b bigint"
+    links = links.where("a <> b").select("a", "b").distinct().mapInPandas(settle, schema).checkpoint()
+    roots, by_number = None, True
     while roots is None or not links.isEmpty():
-        step += 1
+        def place(node: str, by_number: bool = by_number) -> Column:
+            return F.struct((F.lit(0) if by_number else F.xxhash64(node)).alias("order"), F.col(node).alias("id"))
+
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        follow = both.groupBy(F.col("a").alias("_from")).agg(
-            F.min(F.struct(F.xxhash64("b", F.lit(step)).alias("order"), F.col("b").alias("id"))).alias("_first"))
-        follow = follow.select("_from", F.when(F.struct(F.xxhash64("_from", F.lit(step)).alias("order"), F.col("_from").alias("id"))
-                                               < F.col("_first"), F.col("_from")).otherwise(F.col("_first.id")).alias("_to")).checkpoint()
+        follow = (both.groupBy("a").agg(F.min(place("b")).alias("first"))
+                  .select(F.col("a").alias("_from"), F.least("first", place("a"))["id"].alias("_to"))).checkpoint()
         if roots is None:
             roots = follow.select(F.col("_from").alias("node"), F.col("_to").alias("root"))
         else:
             roots = (roots.join(follow, F.col("root") == F.col("_from"), "left")
-                     .select("node", F.coalesce("_to", "root").alias("root"))).checkpoint()
+                     .select("node", F.coalesce("_to", "root").alias("root")))
         other = follow.select(F.col("_from").alias("_b"), F.col("_to").alias("_to_b"))
         links = (links.join(follow, F.col("a") == F.col("_from")).join(other, F.col("b") == F.col("_b"))
                  .where("_to <> _to_b")
-                 .select(F.least("_to", "_to_b").alias("a"), F.greatest("_to", "_to_b").alias("b")).distinct().checkpoint())
-    return roots
+                 .select(F.least("_to", "_to_b").alias("a"), F.greatest("_to", "_to_b").alias("b"))
+                 .distinct().mapInPandas(settle, schema).checkpoint())
+        by_number = not by_number
+    return roots.checkpoint()
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:

@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 8
 # Shingles that one comparing task holds, about.
 BLOCK_SHINGLES = 2_000_000
+# Links that one task settles, about.
+TASK_LINKS = 500_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -169,10 +171,11 @@ def connected(links: DataFrame) -> DataFrame:
     as soon as they fit in one. What each step leaves is checkpointed.
     """
     require_checkpoint_dir(links.sparkSession)
-    schema = "a bigint, b bigint"
-    links = links.where("a <> b").select("a", "b").distinct().mapInPandas(settle, schema).checkpoint()
+    links = links.where("a <> b").select("a", "b").distinct().checkpoint()
     roots, by_number = None, True
-    while roots is None or not links.isEmpty():
+    while (n_links := links.count()) or roots is None:
+        links = links.coalesce(1 + n_links // TASK_LINKS).mapInPandas(settle, "a bigint, b bigint").checkpoint()
+
         def place(node: str, by_number: bool = by_number) -> Column:
             return F.struct((F.lit(0) if by_number else F.xxhash64(node)).alias("order"), F.col(node).alias("id"))
 
@@ -188,7 +191,7 @@ def connected(links: DataFrame) -> DataFrame:
         links = (links.join(follow, F.col("a") == F.col("_from")).join(other, F.col("b") == F.col("_b"))
                  .where("_to <> _to_b")
                  .select(F.least("_to", "_to_b").alias("a"), F.greatest("_to", "_to_b").alias("b"))
-                 .distinct().mapInPandas(settle, schema).checkpoint())
+                 .distinct().checkpoint())
         by_number = not by_number
     return roots.checkpoint()
 

@@ -65,14 +65,16 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
     cannot truly be negative; where it gets there, the step goes the other way.
     """
     texts = [*positive, *unlabelled]
-    buckets = np.concatenate([np.empty(0, np.int32), *texts])
-    row = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-    inside = np.bincount(buckets[row < len(positive)], minlength=BUCKETS)
-    outside = np.bincount(buckets[row >= len(positive)], minlength=BUCKETS)
-    used = np.flatnonzero(inside >= min_texts)
-    signal = np.log((inside[used] + 1) / (len(positive) + 2) * (len(unlabelled) + 2) / (outside[used] + 1))
-    keep = np.isin(buckets, used)
-    column, row = np.searchsorted(used, buckets[keep]), row[keep]
+    inside = np.bincount(np.concatenate([np.empty(0, np.int32), *positive]), minlength=BUCKETS)
+    wanted = inside >= min_texts
+    used = np.flatnonzero(wanted)
+    number = (np.cumsum(wanted, dtype=np.int32) - 1).astype(np.int32)
+    # Only wanted buckets are put together, as the sample's texts have many others.
+    known = [number[text[wanted[text]]] for text in texts]
+    column = np.concatenate([np.empty(0, np.int32), *known])
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in known])
+    inside, outside = inside[used], np.bincount(column[row >= len(positive)], minlength=len(used))
+    signal = np.log((inside + 1) / (len(positive) + 2) * (len(unlabelled) + 2) / (outside + 1))
     toxic = np.arange(len(texts)) < len(positive)
     share = np.where(toxic, prior / max(1, len(positive)), 1 / max(1, len(unlabelled)))
     weights, bias = np.zeros(len(used)), float(np.log(prior / (1 - prior)))
@@ -94,7 +96,7 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
     return ToxicityModel(full, bias)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, max_unlabelled: int = 12000,
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 2000, max_unlabelled: int = 6000,
                    seed: int = 5) -> ToxicityModel:
     """Train on confirmed toxic texts and on texts taken as unlabelled.
 

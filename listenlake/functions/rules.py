@@ -10,9 +10,9 @@ from listenlake.schemas import EVENT_COLUMNS
 # Event names a valid event may carry.
 VALID_EVENT_NAMES = ("play", "stop")
 # A listener id is exactly 22 hexadecimal characters.
-USER_ID_PATTERN = r"^[0-9a-fA-F]{22}$"
+USER_ID_PATTERN = r"^[0-9a-fA-F]{22}\z"
 # A requested run date is typed as yyyy-MM-dd, nothing else.
-RUN_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+RUN_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 REJECT_MISSING_FIELD = "missing_field"
 REJECT_BAD_USER_ID = "bad_user_id"

@@ -24,7 +24,9 @@ def floor_millis(ts: Column | str) -> Column:
 
 def utc_day_number(ts: Column | str) -> Column:
     """Days since 1970-01-01 of the UTC date of ``ts`` (NULL stays NULL)."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    micros = F.unix_micros(_col(ts))
+    # Whole-number division: a double cannot hold the last microsecond of a far day.
+    return F.call_function("div", micros - F.pmod(micros, F.lit(MICROS_PER_DAY)), F.lit(MICROS_PER_DAY)).cast("int")
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -112,16 +112,18 @@ def track_daily_listeners(facts: DataFrame) -> DataFrame:
                  F.countDistinct("user_dim_id").alias("listeners")))
 
 
-def approx_track_daily_listeners(facts: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Plays per track and day with a HyperLogLog++ estimate of distinct listeners.
+def approx_track_daily_listeners(facts: DataFrame, precision: int = 12) -> DataFrame:
+    """Plays per track and day with a HyperLogLog sketch's estimate of distinct listeners.
 
     Fixed-size sketches per group merge map-side, so memory does not grow with
-    the number of listeners; ``rsd`` 0.02 keeps the estimate well inside 10 %.
+    the number of listeners; 2 ** ``precision`` registers keep small groups exact
+    to about one listener. A group without known listeners counts 0.
     """
     f = dated_facts(facts).where(F.col("track_dim_id").isNotNull())
     return (f.groupBy("track_dim_id", "play_start_date_dim_id")
             .agg(F.count(F.lit(1)).alias("play_count"),
-                 F.approx_count_distinct("user_dim_id", rsd).alias("approx_listeners")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_dim_id", F.lit(precision))),
+                            F.lit(0)).cast("bigint").alias("approx_listeners")))
 
 
 def approx_play_duration_quantiles(facts: DataFrame, accuracy: int = 1000) -> DataFrame:

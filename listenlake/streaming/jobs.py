@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listenlake import jobs
 from listenlake.plans import initial
-from listenlake.schemas import FACT_COLUMNS
-from listenlake.sources.tables import read_table
+from listenlake.schemas import FACT_COLUMNS, LAKE_SCHEMA
+from listenlake.sources.tables import read_table, table_path
 from listenlake.streaming import ingest
 from listenlake.streaming import plays as stream_plays
 
 
 def _events(spark: SparkSession, tables: str) -> DataFrame:
-    return ingest.event_stream(spark, tables, file_pattern="user_events.parquet")
+    """The event table as a stream, whether it is one file or a folder of them."""
+    path = table_path(tables, "user_events")
+    files = spark.read.schema(LAKE_SCHEMA).parquet(path).inputFiles()
+    if any(file.endswith("/user_events.parquet") for file in files):
+        return ingest.event_stream(spark, tables, file_pattern="user_events.parquet")
+    return ingest.event_stream(spark, path)
 
 
 def stream_lake_ingest(spark: SparkSession, tables: str) -> DataFrame:

@@ -156,25 +156,24 @@ def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for a, b in zip(batch["a"].tolist(), batch["b"].tolist(), strict=True):
             first, second = sorted((root(a), root(b)))
             lower[second] = first
-    pairs = [(node, root(node)) for node in list(lower)]
-    yield pd.DataFrame([pair for pair in pairs if pair[0] != pair[1]], columns=["a", "b"], dtype="int64")
+    yield pd.DataFrame([(node, root(node)) for node in list(lower)], columns=["a", "b"], dtype="int64")
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """``node`` and ``root`` for the ends ``a`` and ``b`` of ``links``; nodes that hang together share a root.
 
-    In each step every node follows the first of its neighbours and itself, and
-    links then join the followed nodes, until no link is left. Nodes are ordered
-    by number and by a hash in turn: the first settles groups around one node at
-    once, the second halves long chains, so few steps are needed either way.
-    Before each step, every partition settles its own links, which ends the work
-    as soon as they fit in one. What each step leaves is checkpointed.
+    While there are more than ``task_links`` for one task, every partition
+    settles its own links. Every node then follows the first of its neighbours and itself, and
+    links join the followed nodes. Nodes are ordered by number and by a hash in
+    turn: the first settles groups around one node at once, the second halves
+    long chains, so few steps are needed either way. What each step leaves is
+    checkpointed; the last links are settled together.
     """
     require_checkpoint_dir(links.sparkSession)
     links = links.where("a <> b").select("a", "b").distinct().checkpoint()
     roots, by_number = None, True
-    while (n_links := links.count()) or roots is None:
-        links = links.coalesce(1 + n_links // TASK_LINKS).mapInPandas(settle, "a bigint, b bigint").checkpoint()
+    while (parts := 1 + links.count() // task_links) > 1:
+        links = links.coalesce(parts).mapInPandas(settle, "a bigint, b bigint").checkpoint()
 
         def place(node: str, by_number: bool = by_number) -> Column:
             return F.struct((F.lit(0) if by_number else F.xxhash64(node)).alias("order"), F.col(node).alias("id"))
@@ -182,18 +181,23 @@ def connected(links: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         follow = (both.groupBy("a").agg(F.min(place("b")).alias("first"))
                   .select(F.col("a").alias("_from"), F.least("first", place("a"))["id"].alias("_to"))).checkpoint()
-        if roots is None:
-            roots = follow.select(F.col("_from").alias("node"), F.col("_to").alias("root"))
-        else:
-            roots = (roots.join(follow, F.col("root") == F.col("_from"), "left")
-                     .select("node", F.coalesce("_to", "root").alias("root")))
+        roots = follow_roots(roots, follow)
         other = follow.select(F.col("_from").alias("_b"), F.col("_to").alias("_to_b"))
         links = (links.join(follow, F.col("a") == F.col("_from")).join(other, F.col("b") == F.col("_b"))
                  .where("_to <> _to_b")
                  .select(F.least("_to", "_to_b").alias("a"), F.greatest("_to", "_to_b").alias("b"))
                  .distinct().checkpoint())
         by_number = not by_number
-    return roots.checkpoint()
+    last = links.coalesce(1).mapInPandas(settle, "a bigint, b bigint").toDF("_from", "_to")
+    return follow_roots(roots, last).checkpoint()
+
+
+def follow_roots(roots: DataFrame | None, follow: DataFrame) -> DataFrame:
+    """``roots`` after one more step, in which the nodes ``_from`` went on to ``_to``."""
+    if roots is None:
+        return follow.select(F.col("_from").alias("node"), F.col("_to").alias("root"))
+    return (roots.join(follow, F.col("root") == F.col("_from"), "left")
+            .select("node", F.coalesce("_to", "root").alias("root")))
 
 
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:

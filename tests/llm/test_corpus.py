@@ -103,6 +103,17 @@ def test_near_copy_classes_equal_brute_force(docs, texts):
     assert near_copies.keep_first_copies(docs, found).count() == len(set(classes))
 
 
+def test_connected_settles_chains_and_stars_in_any_number_of_tasks(spark):
+    links = [(at, at + 1) for at in range(40)] + [(100, at) for at in range(101, 130)] + [(7, 7), (130, 101), (130, 101)]
+    links = spark.createDataFrame(links, "a bigint, b bigint").repartition(5)
+    for task_links in (1000, 20):
+        roots = {row.node: row.root for row in near_copies.connected(links, task_links).collect()}
+        assert set(roots) == {*range(41), *range(100, 131)}
+        assert len({roots[at] for at in range(41)}) == len({roots[at] for at in range(100, 131)}) == 1
+        assert roots[0] != roots[100]
+    assert near_copies.connected(links.limit(0)).count() == 0
+
+
 def test_benchmark_passages_equal_brute_force(spark, docs, texts):
     items = [("a", " ".join(texts[12].split()[5:25])), ("b", "KIRA, kin"), ("c", None), (None, texts[13]), ("a", "")]
     items = spark.createDataFrame(items, "item_id string, text string")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MAX_SHARE = 0.3
 MIN_PAGES = 3
 # Elements whose content is never text, and elements that end a line.
-HIDDEN = r"(?is)<!--.*?-->|<(script|style|template|noscript)\b[^>]*>.*?</\1\s*>"
+HIDDEN = r"(?is)<(?:!--.*?--|(script|style|template|noscript)\b[^>]*>.*?</\1\s*)>"
 BREAKS = r"(?i)</?(address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
 ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&copy;", "©"),
             ("&middot;", "·"), ("&amp;", "&"))

@@ -19,9 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.operators import (dimensions, facts, plays, quality, reports, responses,
+from listenlake.operators import (artists, dimensions, facts, plays, quality, recommendations, reports, responses,
                                   sessions, synthetic)
-from listenlake.plans import daily, initial
+from listenlake.plans import daily, initial, refresh, repair
 from listenlake.schemas import FACT_COLUMNS, LAKE_COLUMNS
 from listenlake.session import work_root
 from listenlake.sources import lake as lake_io
@@ -185,6 +185,32 @@ def fact_full_rebuild(spark: SparkSession, tables: str) -> DataFrame:
     return spark.table(f"{db}.fct_trackplays").select(*FACT_COLUMNS)
 
 
+def user_dimension_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles merged into a user dimension that so far holds the listeners of stored plays; the table after."""
+    db, location = fresh_database(spark, "users")
+    warehouse.create_warehouse(spark, db, location)
+    refresh.merge_listeners(spark, events_table(spark, tables), db)
+    refresh.merge_profiles(spark, read_table(spark, tables, "user_profiles"), db)
+    return spark.table(f"{db}.dim_users").drop("track_ids")
+
+
+def catalogue_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """The track dimension brought up to date from landed track look-ups; the table after."""
+    db, location = fresh_database(spark, "catalogue")
+    warehouse.create_warehouse(spark, db, location)
+    warehouse.overwrite_dimension(spark, track_dim(spark, tables), f"{db}.dim_tracks")
+    refresh.merge_track_details(spark, track_details_extract(spark, tables), db)
+    return spark.table(f"{db}.dim_tracks")
+
+
+def lake_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """All events in a lake as they were stored, put in order; the lake after."""
+    lake_path = scratch_folder(spark, "lake")
+    lake_io.copy_lake(events_table(spark, tables), lake_path)
+    repair.repair_lake(spark, lake_path, scratch_folder(spark, "repair"))
+    return lake_io.read_lake(spark, lake_path).select(*LAKE_COLUMNS)
+
+
 def validated_lake_load(spark: SparkSession, tables: str) -> DataFrame:
     """Valid events appended to a fresh lake (rejects quarantined); the lake after."""
     lake_path = scratch_folder(spark, "lake")
@@ -381,6 +407,26 @@ def year_in_review(spark: SparkSession, tables: str) -> DataFrame:
                                   calendar(spark), user_keys(spark, tables))
 
 
+def _credited_plays(spark: SparkSession, tables: str) -> DataFrame:
+    return artists.credited_plays(whole_lake_plays(spark, tables), dimensions.track_dimension_dedup(track_dim(spark, tables)))
+
+
+def artist_year_in_review(spark: SparkSession, tables: str) -> DataFrame:
+    """Per artist and year: plays, time, listeners, top track and biggest day."""
+    return artists.artist_year_in_review(_credited_plays(spark, tables))
+
+
+def artist_fan_rank(spark: SparkSession, tables: str) -> DataFrame:
+    """Each listener's favourite artist of the year and their place among its listeners."""
+    return artists.artist_fan_rank(_credited_plays(spark, tables))
+
+
+def track_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten unheard tracks for each listener, with the heard track that led to each."""
+    heard = recommendations.heard_tracks(events_table(spark, tables), read_table(spark, tables, "raw_tracks"))
+    return recommendations.track_recommendations(heard)
+
+
 # ---------------------------------------------------------------- synthetic data
 
 def _taken_ids(spark: SparkSession, tables: str) -> DataFrame:

@@ -46,7 +46,7 @@ def describe_warehouse(spark: SparkSession, database: str = "dwh") -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _typed_for(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+def typed_for(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """``df`` with the table's columns, matched by name and cast to the table's types."""
     target = spark.table(table).schema
     missing = [f.name for f in target.fields if f.name not in df.columns]
@@ -63,7 +63,7 @@ def overwrite_dimension(spark: SparkSession, df: DataFrame, table: str) -> None:
     old contents are touched.
     """
     require_checkpoint_dir(spark)
-    typed = _typed_for(spark, df, table).checkpoint(eager=True)
+    typed = typed_for(spark, df, table).checkpoint(eager=True)
     typed.write.insertInto(table, overwrite=True)
 
 
@@ -99,7 +99,7 @@ def write_fact_days(spark: SparkSession, facts: DataFrame, table: str) -> FactWr
     writing read the same materialised rows.
     """
     require_checkpoint_dir(spark)
-    typed = _typed_for(spark, facts.select(*FACT_COLUMNS), table).checkpoint(eager=True)
+    typed = typed_for(spark, facts.select(*FACT_COLUMNS), table).checkpoint(eager=True)
     # One row per date key (bounded by the days written): counts and the key list.
     per_key = {r[0]: r[1] for r in typed.groupBy(DATE_KEY).count().collect()}
     nulls = per_key.pop(None, 0)
@@ -124,7 +124,7 @@ def replace_fact_day(spark: SparkSession, facts: DataFrame, table: str,
     rows for the day clears the partition.
     """
     require_checkpoint_dir(spark)
-    typed = _typed_for(spark, facts.select(*FACT_COLUMNS), table).checkpoint(eager=True)
+    typed = typed_for(spark, facts.select(*FACT_COLUMNS), table).checkpoint(eager=True)
     key = F.col(DATE_KEY)
     counts = typed.agg(F.count_if(key == date_key).alias("day"),
                        F.count_if(key.isNull()).alias("nulls"),
@@ -143,7 +143,7 @@ def replace_fact_day(spark: SparkSession, facts: DataFrame, table: str,
 def replace_all_facts(spark: SparkSession, facts: DataFrame, table: str) -> FactWriteReport:
     """Replace the whole fact table with the dated input rows; emptied days disappear."""
     require_checkpoint_dir(spark)
-    typed = _typed_for(spark, facts.select(*FACT_COLUMNS), table).checkpoint(eager=True)
+    typed = typed_for(spark, facts.select(*FACT_COLUMNS), table).checkpoint(eager=True)
     counts = typed.agg(F.count_if(F.col(DATE_KEY).isNull()).alias("nulls"),
                        F.count_if(F.col(DATE_KEY).isNotNull()).alias("dated")).first()
     with partition_overwrite_mode(spark, "static"):

@@ -19,9 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.operators import (artists, dimensions, facts, plays, quality, recommendations, reports, responses,
+from listenlake.operators import (artists, asof, dimensions, facts, overlaps, plays, quality, recommendations, reports, responses,
                                   sessions, synthetic)
-from listenlake.plans import daily, initial, refresh, repair
+from listenlake.plans import daily, event_facts, initial, refresh, repair
 from listenlake.schemas import FACT_COLUMNS, LAKE_COLUMNS
 from listenlake.session import work_root
 from listenlake.sources import lake as lake_io
@@ -211,6 +211,13 @@ def lake_repair(spark: SparkSession, tables: str) -> DataFrame:
     return lake_io.read_lake(spark, lake_path).select(*LAKE_COLUMNS)
 
 
+def fact_user_events(spark: SparkSession, tables: str) -> DataFrame:
+    """All valid events loaded into the event-level fact table, the others into quarantine; the facts after."""
+    db = loaded_warehouse(spark, tables, "eventfacts")
+    event_facts.load_event_facts(spark, events_table(spark, tables), db)
+    return spark.table(f"{db}.{event_facts.FACTS}")
+
+
 def validated_lake_load(spark: SparkSession, tables: str) -> DataFrame:
     """Valid events appended to a fresh lake (rejects quarantined); the lake after."""
     lake_path = scratch_folder(spark, "lake")
@@ -350,6 +357,11 @@ def run_request_check(spark: SparkSession, tables: str) -> DataFrame:
                                      events_table(spark, tables))
 
 
+def landed_file_builds(spark: SparkSession, tables: str) -> DataFrame:
+    """Every landed event file with the fact build that took it in and the one it missed."""
+    return asof.landed_file_builds(read_table(spark, tables, "landing_log"), read_table(spark, tables, "run_dates"))
+
+
 # ---------------------------------------------------------------- listening reports
 
 def _dated_facts(spark: SparkSession, tables: str) -> DataFrame:
@@ -407,6 +419,11 @@ def year_in_review(spark: SparkSession, tables: str) -> DataFrame:
                                   calendar(spark), user_keys(spark, tables))
 
 
+def shared_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Listeners with plays running at the same time."""
+    return overlaps.shared_accounts(whole_lake_plays(spark, tables))
+
+
 def _credited_plays(spark: SparkSession, tables: str) -> DataFrame:
     return artists.credited_plays(whole_lake_plays(spark, tables), dimensions.track_dimension_dedup(track_dim(spark, tables)))
 

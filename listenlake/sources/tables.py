@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("user_events", "raw_tracks", "user_profiles", "api_responses", "run_dates")
+RAW_TABLES = ("user_events", "raw_tracks", "user_profiles", "api_responses", "run_dates",
+              "landing_log")
 
 
 def table_path(root: str, name: str) -> str:

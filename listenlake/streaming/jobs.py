@@ -14,7 +14,7 @@ from listenlake import jobs
 from listenlake.plans import initial
 from listenlake.schemas import FACT_COLUMNS, LAKE_SCHEMA
 from listenlake.sources.tables import read_table, table_path
-from listenlake.streaming import ingest
+from listenlake.streaming import ingest, now_playing
 from listenlake.streaming import plays as stream_plays
 
 
@@ -62,3 +62,10 @@ def stream_fact_load(spark: SparkSession, tables: str) -> DataFrame:
                                 spark.table(f"{db}.dim_tracks"), f"{db}.fct_trackplays",
                                 f"{root}/checkpoint")
     return spark.table(f"{db}.fct_trackplays").select(*FACT_COLUMNS)
+
+
+def stream_now_playing(spark: SparkSession, tables: str) -> DataFrame:
+    """What every listener is playing once the event stream is processed."""
+    root = jobs.scratch_folder(spark, "now_playing")
+    now_playing.maintain_now_playing(_events(spark, tables), root, f"{root}/checkpoint")
+    return now_playing.read_now_playing(spark, root)

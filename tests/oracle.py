@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("user_events", "raw_tracks", "user_profiles", "api_responses", "run_dates")
+RAW_TABLES = ("user_events", "raw_tracks", "user_profiles", "api_responses", "run_dates", "landing_log")
 
 
 def normalise(value):

@@ -6,9 +6,9 @@ from datadir import data_root
 from oracle import diff, duckdb_rows, spark_rows
 
 from listenlake import jobs
-from listenlake.operators import (dimensions, facts, plays, quality, reports, responses,
-                                  sessions)
-from listenlake.plans import daily, initial
+from listenlake.operators import (artists, asof, dimensions, facts, overlaps, plays, quality, recommendations, reports,
+                                  responses, sessions)
+from listenlake.plans import daily, event_facts, initial, refresh
 from listenlake.sources import lake, warehouse
 from listenlake.streaming import jobs as stream_jobs
 
@@ -57,6 +57,14 @@ CASES = {
     "stream_event_validation": (stream_jobs.stream_event_validation, quality.EVENT_VALIDATION_SQL),
     "stream_play_durations": (stream_jobs.stream_play_durations, plays.PLAY_DURATIONS_SQL),
     "stream_fact_load": (stream_jobs.stream_fact_load, daily.FACT_FULL_REBUILD_SQL),
+    "track_recommendations": (jobs.track_recommendations, recommendations.TRACK_RECOMMENDATIONS_SQL),
+    "user_dimension_refresh": (jobs.user_dimension_refresh, refresh.USER_DIMENSION_REFRESH_SQL),
+    "catalogue_refresh": (jobs.catalogue_refresh, refresh.CATALOGUE_REFRESH_SQL),
+    "artist_fan_rank": (jobs.artist_fan_rank, artists.ARTIST_FAN_RANK_SQL),
+    "artist_year_in_review": (jobs.artist_year_in_review, artists.ARTIST_YEAR_IN_REVIEW_SQL),
+    "fact_user_events": (jobs.fact_user_events, event_facts.FACT_USER_EVENTS_SQL),
+    "landed_file_builds": (jobs.landed_file_builds, asof.LANDED_FILE_BUILDS_SQL),
+    "shared_accounts": (jobs.shared_accounts, overlaps.SHARED_ACCOUNTS_SQL),
     "response_screening": (jobs.response_screening, responses.RESPONSE_SCREENING_SQL),
     "search_items_first_page": (jobs.search_items_first_page, responses.SEARCH_ITEMS_FIRST_PAGE_SQL),
     "search_items_flatten": (jobs.search_items_flatten, responses.SEARCH_ITEMS_FLATTEN_SQL),

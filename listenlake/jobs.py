@@ -134,9 +134,16 @@ def user_tracklists(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- warehouse and daily loads
 
 def warehouse_create(spark: SparkSession, tables: str) -> DataFrame:
-    """Create the warehouse in a fresh database and describe its columns."""
-    db, location = fresh_database(spark, "create")
-    warehouse.create_warehouse(spark, db, location)
+    """Create a warehouse that already holds dimensions and facts once more, and describe its columns.
+
+    Creating must not touch stored rows, so the job fails if any table lost some.
+    """
+    db = loaded_warehouse(spark, tables, "create")
+    daily.full_rebuild(spark, db, events_table(spark, tables))
+    before = warehouse.table_sizes(spark, db)
+    warehouse.create_warehouse(spark, db)
+    if warehouse.table_sizes(spark, db) != before:
+        raise RuntimeError(f"creating {db} again changed its rows")
     return warehouse.describe_warehouse(spark, db)
 
 

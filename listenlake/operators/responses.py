@@ -17,9 +17,6 @@ TRACKS_PATH = "/tracks"
 
 _PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
 
-SEARCH_BODY = "map<string, struct<items: array<struct<id: string, name: string>>>>"
-TRACKS_BODY = ("struct<tracks: array<struct<id: string, name: string, duration_ms: int, "
-               "popularity: int>>>")
 GENRES_BODY = "struct<genres: array<string>>"
 
 
@@ -31,24 +28,33 @@ def endpoint_kind() -> Column:
             .otherwise(F.lit("other")))
 
 
+def _is_one_object(body: Column) -> Column:
+    # Inside a wrapper, text after the object breaks the JSON instead of being ignored.
+    wrapped = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return F.coalesce((wrapped == F.array(F.lit("body"))) & F.json_object_keys(body).isNotNull() & F.try_parse_json(body).isNotNull(), F.lit(False))
+
+
+def _entries(body: Column) -> Column:
+    """The top-level keys of a JSON object with their values, whatever those are."""
+    return F.try_variant_get(F.try_parse_json(body), "$", "map<string, variant>")
+
+
 def _search_values_have_items(body: Column) -> Column:
-    values = F.map_values(F.from_json(body, "map<string, string>"))
-    return F.coalesce(F.forall(values, lambda v: F.coalesce(
-        F.array_contains(F.json_object_keys(v), "items"), F.lit(False))), F.lit(False))
+    return F.coalesce(F.forall(F.map_values(_entries(body)), lambda value: F.coalesce(
+        F.array_contains(F.json_object_keys(F.to_json(value)), "items"), F.lit(False))), F.lit(False))
 
 
 def reject_reason() -> Column:
     """First reason a page cannot be used, or NULL."""
     body = F.col("body")
     keys = F.json_object_keys(body)
-    is_object = keys.isNotNull() & F.try_parse_json(body).isNotNull()
     kind = F.col("kind")
     missing = (((kind == "genres") & ~F.array_contains(keys, "genres"))
                | ((kind == "search") & ~_search_values_have_items(body)))
     return (F.when(F.col("status") >= 400, F.lit("http_error"))
             .when(F.col("content_type").isNull()
                   | ~F.col("content_type").contains("application/json"), F.lit("not_json"))
-            .when(~is_object, F.lit("bad_json"))
+            .when(~_is_one_object(body), F.lit("bad_json"))
             .when(missing, F.lit("missing_key")))
 
 
@@ -81,20 +87,22 @@ def search_items(responses: DataFrame, max_pages: int = 5) -> DataFrame:
     """Items of followed search pages (page_no 1..max_pages), in page then list order.
 
     Columns: request_id, item_type, item_pos (1-based per request and type),
-    item_id, item_name. Items are not de-duplicated; empty lists give no rows.
+    item_id, item_name, both NULL for an item that is no object. Items are not
+    de-duplicated; empty lists give no rows.
     """
     screened = screen_responses(responses)
     used = screened.where((F.col("kind") == "search") & (F.col("page_no") >= 1)
                           & (F.col("page_no") <= max_pages))
     pages = _consistent_pages(used, reject_whole_request=True)
     typed = pages.select("request_id", "page_no",
-                         F.explode(F.from_json("body", SEARCH_BODY)).alias("item_type", "_v"))
+                         F.explode(_entries(F.col("body"))).alias("item_type", "_v"))
     items = typed.select("request_id", "page_no", "item_type",
-                         F.posexplode(F.col("_v.items")).alias("_pos", "_item"))
+                         F.posexplode(F.try_variant_get("_v", "$.items", "array<variant>")).alias("_pos", "_item"))
     w = Window.partitionBy("request_id", "item_type").orderBy("page_no", "_pos")
     return items.select("request_id", "item_type",
                         F.row_number().over(w).cast("int").alias("item_pos"),
-                        F.col("_item.id").alias("item_id"), F.col("_item.name").alias("item_name"))
+                        F.try_variant_get("_item", "$.id", "string").alias("item_id"),
+                        F.try_variant_get("_item", "$.name", "string").alias("item_name"))
 
 
 def _usable(responses: DataFrame, kind: str) -> DataFrame:
@@ -121,15 +129,14 @@ def track_details(responses: DataFrame) -> DataFrame:
     """
     pages = _usable(responses, "tracks")
     tracks = pages.select("request_id", "page_no",
-                          F.posexplode(F.from_json("body", TRACKS_BODY)["tracks"])
+                          F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$.tracks", "array<variant>"))
                           .alias("_pos", "_t"))
     w = Window.partitionBy("request_id").orderBy("page_no", "_pos")
     return (tracks.withColumn("item_pos", F.row_number().over(w).cast("int"))
-            .where(F.col("_t").isNotNull())
-            .select("request_id", "item_pos", F.col("_t.id").alias("track_id"),
-                    F.col("_t.name").alias("track_name"),
-                    F.col("_t.duration_ms").alias("duration_ms"),
-                    F.col("_t.popularity").alias("popularity")))
+            .where(F.col("_t").isNotNull() & ~F.is_variant_null("_t"))
+            .select("request_id", "item_pos", *[F.try_variant_get("_t", f"$.{name}", kind).alias(column) for name, kind, column in (
+                ("id", "string", "track_id"), ("name", "string", "track_name"), ("duration_ms", "int", "duration_ms"),
+                ("popularity", "int", "popularity"))]))
 
 
 # Expected-result SQL (DuckDB, over an ``api_responses`` view) used by the tests.

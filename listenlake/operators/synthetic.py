@@ -72,24 +72,27 @@ def permuted_hex22(x: Column, seed: int, purpose: str) -> Column:
     return F.lower(F.concat(F.lpad(F.hex(left), 11, "0"), F.lpad(F.hex(right), 11, "0")))
 
 
-def _clear_ids(spark_df: DataFrame, n_col: str, domain: int, seed: int, purpose: str,
-               taken: DataFrame | None, attempts: int = 3) -> DataFrame:
+def _clear_ids(numbers: DataFrame, n_col: str, domain: int, seed: int, purpose: str,
+               taken: DataFrame | None) -> DataFrame:
     """``id`` for each ``n``: the first permuted candidate not in ``taken`` (lower-cased).
 
-    Candidate ``a`` of ``n`` permutes ``(a << 60) + n * 2 + domain``; all candidates
-    are distinct, so the chosen ids are too.
+    Candidate ``a`` of ``n`` permutes ``(a << 44) + n * 2 + domain``; all candidates
+    are distinct, so the chosen ids are too. Numbers whose candidate is taken draw
+    the next one until none is left.
     """
-    cands = spark_df.select(
-        n_col, F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("_attempt"))
-    x = F.shiftleft(F.col("_attempt").cast("bigint"), 60) + F.col(n_col) * 2 + F.lit(domain)
-    cands = cands.withColumn("id", permuted_hex22(x, seed, purpose))
-    if taken is not None:
-        cands = cands.join(taken.select(F.lower(F.col("taken_id")).alias("id")).distinct(),
-                           "id", "left_anti")
-    chosen = cands.groupBy(n_col).agg(F.min(F.struct("_attempt", "id")).alias("_best"))
-    return chosen.select(
-        n_col, F.coalesce(F.col("_best.id"), F.raise_error(F.lit("no clear synthetic id"))
-                          .cast("string")).alias("id"))
+    left, attempt, chosen = numbers.select(n_col), 0, None
+    while True:
+        x = F.lit(attempt << 44) + F.col(n_col) * 2 + F.lit(domain)
+        drawn = left.select(n_col, permuted_hex22(x, seed, purpose).alias("id"))
+        if taken is None:
+            return drawn
+        ids = taken.select(F.lower(F.col("taken_id")).alias("id")).distinct()
+        free = drawn.join(ids, "id", "left_anti").select(n_col, "id")
+        chosen = free if chosen is None else chosen.unionByName(free)
+        left = drawn.join(ids, "id", "left_semi").select(n_col)
+        if left.isEmpty():
+            return chosen
+        attempt += 1
 
 
 def synthetic_ids(spark: SparkSession, n: int, kind: str, seed: int = 0,
@@ -132,6 +135,16 @@ def synthetic_profiles(spark: SparkSession, n: int, seed: int = 0,
         F.date_sub(F.lit(anchor_d), age_days).alias("birthdate"))
 
 
+def one_row_per_listener(users: DataFrame, key: str | None = None) -> DataFrame:
+    """``users`` with one row for each ``user_id``, that of the lowest ``key``, and ``_who``, which tells them apart.
+
+    Rows without a ``user_id`` are listeners of their own unless they are equal.
+    """
+    columns = list(dict.fromkeys([*([key] if key else []), "user_id", "track_ids"]))
+    who = F.coalesce("user_id", F.concat(F.lit("row "), F.xxhash64(*columns).cast("string")))
+    return (users.groupBy(who.alias("_who")).agg(F.min(F.struct(*columns)).alias("_row")).select("_who", "_row.*"))
+
+
 def _check_bounds(min_tracks: int, max_tracks: int) -> None:
     if min_tracks < 0 or min_tracks > max_tracks:
         raise ValueError("need 0 <= min_tracks <= max_tracks")
@@ -219,8 +232,9 @@ def synthetic_clickstream(users: DataFrame, start: str | dt.datetime, end: str |
                           cap: int | None = None, seed: int = 0, key: str | None = None) -> DataFrame:
     """Alternating play/stop events for each (user_id, track_ids) row between two times.
 
-    ``key`` names a column that tells rows apart for the draws (default
-    ``user_id``); a NULL user id gets an invented one. ``cap`` None is
+    Rows that share a user id are one listener with one stream. ``key`` names a
+    column that tells listeners apart for the draws (default ``user_id``); a NULL
+    user id gets an invented one. ``cap`` None is
     unlimited; odd caps round down; a cap below 2 is an error.
     """
     t0, t1 = _parse_bound(start), _parse_bound(end)
@@ -237,7 +251,8 @@ def synthetic_clickstream(users: DataFrame, start: str | dt.datetime, end: str |
         steps = 0
     else:
         steps = max_steps(t0, t1, cap)
-    k = F.col(key or "user_id")
+    users = one_row_per_listener(users, key)
+    k = F.col(key or "_who")
     # Each user costs a fold of up to ``steps`` clock steps: spread users over
     # every core instead of leaving a small user table in one partition.
     spark = users.sparkSession

@@ -31,13 +31,13 @@ def date_key(day: dt.date) -> int:
 
 def day_events(users: DataFrame, data_date: str | dt.date, seed: int = 0,
                fraction: float = 0.1, cap: int | None = 100) -> DataFrame:
-    """Synthetic events of one day for a repeatable ``fraction`` of ``users``.
+    """Synthetic events of one day for a repeatable ``fraction`` of the listeners in ``users``.
 
-    ``users`` is a user dimension; draws are keyed by user_dim_id and the date,
+    ``users`` is a user dimension; a listener delivered in several profiles is one. Draws are keyed by user_dim_id and the date,
     so days draw independently and a rerun gives the same rows.
     """
     day = lake_io.as_date(data_date)
-    active = (users.where(keep_with_probability(
+    active = (synthetic.one_row_per_listener(users, "user_dim_id").where(keep_with_probability(
         fraction, seed, "active_users:" + day.isoformat(), "user_dim_id"))
         .select("user_id", "track_ids", "user_dim_id"))
     start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)

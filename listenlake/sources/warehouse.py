@@ -33,6 +33,11 @@ def create_warehouse(spark: SparkSession, database: str = "dwh", location: str |
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({ddl}) USING parquet{part}")
 
 
+def table_sizes(spark: SparkSession, database: str = "dwh") -> dict[str, int]:
+    """Rows of each of the four tables."""
+    return {table: spark.table(f"{database}.{table}").count() for table in WAREHOUSE_TABLES}
+
+
 def describe_warehouse(spark: SparkSession, database: str = "dwh") -> DataFrame:
     """One row per column of the four tables as the catalog reports them."""
     rows = []

@@ -67,3 +67,22 @@ def test_genres_and_track_details(spark):
     assert genres == [(1, 1, "pop"), (1, 2, "Hip Hop "), (1, 3, "k-pop")]
     tracks = sorted(tuple(r) for r in responses.track_details(df).collect())
     assert tracks == [(3, 1, "a", "A", 1000, 5), (3, 3, "c", None, None, None)]
+
+
+def test_odd_bodies(spark):
+    whole = '{"tracks": {"items": [{"id": "a", "name": "A"}]}}'
+    bodies = [whole + " trailing", whole + whole, json.dumps({"tracks": whole}), "[1]", '{"tracks": null}', whole,
+              json.dumps({"tracks": {"items": ["x", {"id": "b"}, None, {"id": 7, "name": "C"}]}, "albums": {"items": None}})]
+    pages = spark.createDataFrame([page(at, 1, {}, body=body) for at, body in enumerate(bodies)], SCHEMA)
+    reasons = {row.request_id: row.reject_reason for row in responses.screen_responses(pages).collect()}
+    assert [reasons[at] for at in range(7)] == ["bad_json", "bad_json", "missing_key", "bad_json", "missing_key", None, None]
+    items = [tuple(row) for row in responses.search_items(pages).orderBy("request_id", "item_pos").collect()]
+    assert items == [(5, "tracks", 1, "a", "A"), (6, "tracks", 1, None, None), (6, "tracks", 2, "b", None),
+                     (6, "tracks", 3, None, None), (6, "tracks", 4, "7", "C")]
+
+
+def test_track_details_keep_what_is_right(spark):
+    body = json.dumps({"tracks": [{"id": "a", "name": "A", "duration_ms": 5}, None, 3, {"id": "b", "duration_ms": "long", "popularity": 9}]})
+    pages = spark.createDataFrame([(1, 1, f"{API}/tracks?ids=a", 200, JSON, body)], SCHEMA)
+    found = [tuple(row) for row in responses.track_details(pages).orderBy("item_pos").collect()]
+    assert found == [(1, 1, "a", "A", 5, None), (1, 3, None, None, None, None), (1, 4, "b", None, None, 9)]

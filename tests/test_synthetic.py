@@ -1,11 +1,13 @@
 """Synthetic ids, profiles, tracklists and clickstreams: invariants and repeatability."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from listenlake.operators import synthetic
+from listenlake.plans import daily
 
 START = dt.datetime(2024, 3, 15, tzinfo=dt.timezone.utc)
 
@@ -126,3 +128,36 @@ def test_profiles_shape(spark):
         left, right = p.mail.split("@")
         assert left and right and p.name
         assert dt.date(1924, 1, 1) <= p.birthdate <= dt.date(2024, 1, 1)
+
+
+def test_ids_are_drawn_again_as_often_as_needed(spark):
+    taken, last = None, None
+    for _ in range(5):  # each time, all ids drawn so far are taken
+        ids = [row.id for row in synthetic.synthetic_ids(spark, 5, "user", 3, taken).orderBy("n").collect()]
+        assert len(set(ids)) == 5 and ids != last
+        rows = spark.createDataFrame([(id_.upper(),) for id_ in ids], "taken_id string")
+        taken, last = rows if taken is None else taken.unionByName(rows), ids
+    assert not set(ids) & {row.taken_id.lower() for row in taken.collect()[:-5]}
+
+
+def test_a_listener_in_several_rows_has_one_stream(spark):
+    rows = [(1, "a", ["x", "y"]), (2, "a", ["x", "y"]), (3, None, ["x"]), (4, None, ["x"]), (5, "b", None)]
+    users = spark.createDataFrame(rows, "user_dim_id bigint, user_id string, track_ids array<string>")
+    for key, streams in (("user_dim_id", 4), (None, 3)):
+        events = synthetic.synthetic_clickstream(users, "2024-03-01", "2024-03-02", cap=10, seed=1, key=key).collect()
+        assert len(events) == 10 * streams == len({row.event_id for row in events})
+        assert len({row.user_id for row in events}) == streams == len({(row.user_id, row.ipv4) for row in events})
+
+
+def test_generated_day_and_invented_tracks(spark):
+    rows = [(at, f"{at // 2:022x}", ["x", "y", "z"]) for at in range(400)]
+    users = spark.createDataFrame(rows, "user_dim_id bigint, user_id string, track_ids array<string>")
+    events = daily.day_events(users, "2024-03-05", seed=2).collect()
+    per_user = Counter(row.user_id for row in events)
+    assert 5 <= len(per_user) <= 40 and max(per_user.values()) <= 100
+    assert len({row.event_id for row in events}) == len(events) and {row.track_id for row in events} <= {"x", "y", "z"}
+    assert len({(row.user_id, row.ipv4, row.user_agent) for row in events}) == len(per_user)
+    assert sorted(events) == sorted(daily.day_events(users.repartition(7), "2024-03-05", seed=2).collect())
+    ids = users.select("user_id", F.lit(None).cast("array<string>").alias("track_ids"))
+    invented = synthetic.synthetic_clickstream(ids.where("user_dim_id < 6"), "2024-03-01", "2024-03-02", seed=1).collect()
+    assert len({row.user_id for row in invented}) == 3 and all(len(row.track_id) == 22 for row in invented)

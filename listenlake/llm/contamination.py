@@ -157,23 +157,26 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_wo
     match), ``item_ids`` (sorted, each once; items without an id are left out)
     and ``matches``: the longest verbatim matches with their places, counted in
     words from 0. NULL and empty texts have no words, and so no match. Every text
-    is read once for each block of items; ``doc_id`` joins the blocks.
+    is read once for each block of items; ``doc_id`` and the text's digest join the
+    blocks. Every row of ``docs`` gives one row, however often it is repeated.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit("")).alias("text")
     passes = []
-    for block in test_blocks(items, window, block_words):
-        passes.append(docs.select("doc_id", _look_up(spark.sparkContext.broadcast(block))(text).alias("_found"))
-                      .select("doc_id", "_found.*"))
+    for number, block in enumerate(test_blocks(items, window, block_words)):
+        passes.append(docs.select("doc_id", F.sha2(text, 256).alias("_text"), _look_up(spark.sparkContext.broadcast(block))(text).alias("_found"))
+                      .select("doc_id", "_text", F.lit(number).alias("_block"), "_found.*"))
     if len(passes) == 1:
         return passes[0].select("doc_id", "n_words", _hit_words("matches").alias("n_hit"),
                                 _item_ids("matches").alias("item_ids"), "matches")
     every = passes[0]
     for other in passes[1:]:
         every = every.unionByName(other)
-    joined = every.groupBy("doc_id").agg(F.max("n_words").alias("n_words"),
-                                         F.flatten(F.collect_list("matches")).alias("matches"))
-    return joined.select("doc_id", "n_words", _hit_words("matches").alias("n_hit"),
+    # Equal rows have equal matches: they are joined as one, and repeated after.
+    joined = every.groupBy("doc_id", "_text").agg(
+        F.max("n_words").alias("n_words"), (F.count(F.lit(1)) / len(passes)).cast("bigint").alias("_rows"),
+        F.flatten(F.collect_set(F.struct("_block", "matches"))["matches"]).alias("matches"))
+    return joined.withColumn("_row", F.explode(F.sequence(F.lit(1), "_rows"))).select("doc_id", "n_words", _hit_words("matches").alias("n_hit"),
                          _item_ids("matches").alias("item_ids"), "matches")
 
 

@@ -54,9 +54,9 @@ def text_digest(text: Column) -> Column:
 
 
 def digest_likeness(one: Column, other: Column) -> Column:
-    """Likeness of two digests from 0 to 1."""
+    """Likeness of two digests from 0 to 1; NULL where either is."""
     @F.pandas_udf("double")
     def alike(ones: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([likeness(a, b) for a, b in zip(ones, others, strict=True)], dtype="float64")
+        return pd.Series([None if a is None or b is None else likeness(a, b) for a, b in zip(ones, others, strict=True)], dtype="float64")
 
     return alike(one, other)

@@ -84,10 +84,12 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     ``n_chars`` follows; documents of which nothing is taken are left out, and so
     are texts without words.
     """
+    # The mix may have any of the documents' column names, so its own get others.
     copies = mix.where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.explode(F.expr("sequence(0, taken - 1, size)")).alias("_from"), "taken", "size")
-    chosen = copies.select("_id", F.least("size", F.col("taken") - F.col("_from")).alias("_words"), "size")
-    text = F.when(F.col("_words") < F.col("size"), first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text"))
+        F.col("doc_id").alias("_id"), F.explode(F.expr("sequence(0, taken - 1, size)")).alias("_from"), F.col("taken").alias("_taken"),
+        F.col("size").alias("_size"))
+    chosen = copies.select("_id", F.least("_size", F.col("_taken") - F.col("_from")).alias("_words"), "_size")
+    text = F.when(F.col("_words") < F.col("_size"), first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text"))
     cut = docs.join(chosen, F.col("doc_id") == F.col("_id")).withColumn("text", text)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast("bigint"))

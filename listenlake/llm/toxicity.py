@@ -104,7 +104,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 2000,
     ``toxic``. The model is fitted on at most ``max_positive`` rows that
     ``labels`` marks 1 and ``max_unlabelled`` documents of any kind, drawn by a hash of
     ``doc_id``; how toxic the unlabelled ones are expected to be is the share of
-    1 in ``labels``. Without any confirmed row, every text scores that share.
+    1 in ``labels``, held between 0.001 and 0.5. Without any confirmed row, every text scores that share.
     """
     draw = F.xxhash64("doc_id", F.lit(seed))
     prior = labels.where("toxic is not null").agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0

@@ -97,7 +97,9 @@ class TextEncoder:
 
     def _piece(self, piece: str) -> bytes:
         word = piece.rstrip(".,")
-        if plain_word(word) is None:
+        plain = plain_word(word)
+        # Lower-casing may leave a letter's mark by itself, which the library joins to the sign after it.
+        if plain is None or len(plain) != len(word):
             return self._packed(self._library(piece))
         ids = self.words[word.lower()]
         return ids + self.words[piece[len(word):]] if len(word) < len(piece) else ids

@@ -10,8 +10,19 @@ LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 9
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+# Texts are worked out in slices of about so many characters, as each takes some 20 bytes on the way.
+SLICE = 1 << 20
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of ``texts``, one text after another, and the number of words of each text."""
+    slices = np.cumsum([0, *map(len, texts)]) // SLICE
+    cuts = [0, *(np.flatnonzero(slices[1:-1] > slices[:-2]) + 1).tolist(), len(texts)]
+    parts = [_hash_slice(texts[start:end]) for start, end in zip(cuts, cuts[1:], strict=False)]
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _hash_slice(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     data = [text.encode("utf-8", "surrogatepass").translate(LETTERS) for text in texts]
     buffer = np.frombuffer(b" " + b" ".join(data) + b" ", dtype=np.uint8)
     inside = buffer != 32

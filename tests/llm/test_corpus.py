@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from listenlake.llm import (boilerplate, contamination, digests, mixing, near_copies, prefix_counts, quality, secrets,
                             token_files, toxicity)
 
-SCHEMA = "doc_id bigint, text string, source string, _own int"
-ODD = [None, "", "   ", "a", "don't  we'll", "x<|endoftext|>y", "ΑΣ été\n\tstraße.", "1234 a1b2", "a\x1cb", "z" * 3000]
+SCHEMA = "doc_id bigint, text string, source string, size int"
+ODD = [None, "", "   ", "a", "don't  we'll", "x<|endoftext|>y", "ΑΣ été\n\tstraße.", "1234 a1b2", "a\x1cb", "z" * 3000, "SESİ. SESİ, İ."]
 
 
 @pytest.fixture(scope="module")
@@ -115,15 +115,33 @@ def test_connected_settles_chains_and_stars_in_any_number_of_tasks(spark):
 
 
 def test_benchmark_passages_equal_brute_force(spark, docs, texts):
-    items = [("a", " ".join(texts[12].split()[5:25])), ("b", "KIRA, kin"), ("c", None), (None, texts[13]), ("a", "")]
+    passage, whole = texts[13], texts[14]
+    items = [("a", " ".join(passage.split()[5:25])), ("b", "KIRA, kin"), ("c", None), (None, whole), ("d", ""), ("e", whole), ("f", "ba")]
+    # Repeated rows and rows without an id stay rows of their own.
+    rows = docs.select("doc_id", "text").collect() + [(13, passage), (None, passage), (None, passage), (None, "kira kin dora")]
+    more = spark.createDataFrame(rows, "doc_id bigint, text string")
+
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+
+    expected = []
+    for doc_id, text in rows:
+        own, hit, found = words(text), set(), set()
+        for item, said in items:
+            said = words(said)
+            size = min(10, len(said))
+            windows = {tuple(said[at:at + size]) for at in range(len(said) - size + 1)} if size else set()
+            for at in range(len(own) - size + 1):
+                if tuple(own[at:at + size]) in windows:
+                    hit |= set(range(at, at + size))
+                    found |= {item} - {None}
+        expected.append((doc_id, len(own), len(hit), tuple(sorted(found))))
     items = spark.createDataFrame(items, "item_id string, text string")
-    whole = [row.asDict() for row in contamination.find_items(docs, items).orderBy("doc_id").collect()]
-    split = [row.asDict() for row in contamination.find_items(docs, items, block_words=10).orderBy("doc_id").collect()]
-    keys = ("doc_id", "n_words", "n_hit", "item_ids")
-    assert [[row[key] for key in keys] for row in whole] == [[row[key] for key in keys] for row in split]
-    assert whole[12]["n_hit"] >= 20 and "a" in whole[12]["item_ids"] and whole[13]["n_hit"] == whole[13]["n_words"]
-    clean = {row.doc_id for row in contamination.drop_matches(docs, items).collect()}
-    assert clean == {row["doc_id"] for row in whole if not row["n_hit"]}
+    for block_words in (contamination.BLOCK_WORDS, 10):
+        found = contamination.find_items(more, items, block_words=block_words).collect()
+        assert Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in found) == Counter(expected)
+    clean = contamination.drop_matches(more, items).collect()
+    assert Counter(row.doc_id for row in clean) == Counter(row[0] for row in expected if not row[2])
 
 
 def test_secrets(spark):
@@ -132,6 +150,12 @@ def test_secrets(spark):
     assert [span.kind for span in row[0].spans if span.kind != "entropy"] == ["assign", "access", "hex"] and row[1].spans == []
 
 
+def test_random_keys_stand_out_by_entropy(spark):
+    key = "k9Zp4QmR7tVx2LwB8nYcJ5hD3fGs6WqT"
+    row = secrets.find_secrets(spark.createDataFrame([(1, f"see {key} and thereisnothingtofindhereatall")], "doc_id bigint, text string")).first()
+    assert [(span.kind, span.start, span.end) for span in row.spans] == [("entropy", 4, 36)]
+
+
 def test_classifiers_separate_made_up_classes(spark, texts):
     plain = [text for text in texts[10:40]]
     rows = [(at, plain[at % 30] + (" grobian fiesling" if at % 4 == 0 else ""), "s", 0) for at in range(240)]

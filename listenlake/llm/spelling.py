@@ -68,7 +68,7 @@ def _edges(words: DataFrame, crossing: bool) -> DataFrame:
         each = _at_depths(walk, first, F.col("length") - 1)
         parts.append(each.select(
             F.xxhash64(_node(depth, left), F.substring("path", after + 1, step)).alias("edge"),
-            *([F.substring("path", depth + 1, F.lit(1)).alias("letter")] if crossing else []),
+            *([F.ascii(F.substring("path", depth + 1, F.lit(1))).alias("letter")] if crossing else []),
             _node(after + step, rest - step).alias("to")))
     return parts[0].unionByName(parts[1]).distinct()
 
@@ -82,7 +82,7 @@ def _starts(words: DataFrame) -> DataFrame:
         each = _at_depths(walk, half, F.col("length")).select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("more")).where(left > 0)
         step = _step(left - 1)
         parts.append(each.select(
-            F.xxhash64("word").alias("id"), "backwards", (left - 1 - step).alias("left"), F.substring("path", depth + 1, F.lit(1)).alias("own"),
+            F.xxhash64("word").alias("id"), "backwards", (left - 1 - step).alias("left"), F.ascii(F.substring("path", depth + 1, F.lit(1))).alias("own"),
             F.xxhash64(F.xxhash64("backwards", F.left("path", depth), left), F.substring("path", depth + 2 - more, step)).alias("edge")))
     return parts[0].unionByName(parts[1])
 
@@ -132,24 +132,24 @@ def spelling_groups(occurrences: DataFrame, shortest: int = SHORTEST, least_uses
     left out. Returns ``word``, ``form`` (its near word of most uses, the first by
     code point on a tie, if used at least ``dominance`` times as often), ``root``
     (where the forms lead in the end), ``n``, ``n_near`` and ``form_n``. Writes the
-    counted words, the pairs and the forms to the checkpoint folder.
+    counted words and their forms to the checkpoint folder.
     """
     require_checkpoint_dir(occurrences.sparkSession)
     counted = (occurrences.where(F.length("word") >= shortest).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
                .where(F.col("n") >= least_uses)
                # A word becomes many states and edges, so few bytes of words are work for all tasks.
                .repartition(int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))).checkpoint())
-    near = near_words(counted).select("word", "near", "near_n", (F.col("near_n") >= dominance * F.col("n")).alias("leads")).checkpoint()
-    neighbours = near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"))
-    best = near.where("leads").groupBy("word").agg(F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    forms = best.select("word", F.col("best.near").alias("form"), (-F.col("best.less")).alias("form_n")).checkpoint()
+    leads = F.col("near_n") >= dominance * F.col("n")
+    best = near_words(counted).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_near"), F.min(F.when(leads, F.struct((-F.col("near_n")).alias("less"), "near"))).alias("best"))
+    neighbours = best.select("word", "n_near", F.col("best.near").alias("form"), (-F.col("best.less")).alias("form_n")).checkpoint()
     # Every form is used ``dominance`` times as often as the last, so the paths are short; doubling halves them.
-    roots = forms.select("word", F.col("form").alias("root"))
+    roots = neighbours.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         onwards = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
         roots = roots.join(onwards, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next").checkpoint()
         if roots.where("next is not null").isEmpty():
             break
         roots = roots.drop("next")
-    return (counted.join(neighbours, "word", "left").join(forms.join(roots.drop("next"), "word"), "word", "left")
+    return (counted.join(neighbours, "word", "left").join(roots.drop("next"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"), "form_n"))

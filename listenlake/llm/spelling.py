@@ -70,7 +70,8 @@ def _edges(words: DataFrame, crossing: bool) -> DataFrame:
             F.xxhash64(_node(depth, left), F.substring("path", after + 1, step)).alias("edge"),
             *([F.ascii(F.substring("path", depth + 1, F.lit(1))).alias("letter")] if crossing else []),
             _node(after + step, rest - step).alias("to")))
-    return parts[0].unionByName(parts[1]).distinct()
+    # Dealt by edge before equal ones are dropped, they need not be dealt again for a join.
+    return parts[0].unionByName(parts[1]).repartition("edge").distinct()
 
 
 def _starts(words: DataFrame) -> DataFrame:

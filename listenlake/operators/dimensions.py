@@ -60,21 +60,14 @@ def user_keys(profiles: DataFrame) -> DataFrame:
                               spread_by=["user_id", "name"])
 
 
-def track_pool(track_dim: DataFrame, fraction: float = 0.0005, seed: int = 0,
-               max_size: int | None = None) -> DataFrame:
+def track_pool(track_dim: DataFrame, fraction: float = 0.0005, seed: int = 0) -> DataFrame:
     """One row: the sorted track ids of a repeatable random share of catalogue rows.
 
     Each row is drawn independently with probability ``fraction`` from a hash of
     the seed and its key, so the draw ignores partitioning. Repeats are kept.
-    ``max_size`` turns an unexpectedly large pool into an error instead of a
-    silently huge array copied into every user row.
     """
     drawn = track_dim.where(keep_with_probability(fraction, seed, "track_pool", "track_dim_id"))
     pool = F.sort_array(F.collect_list("track_id"))
-    if max_size is not None:
-        pool = F.when(F.size(pool) > max_size,
-                      F.raise_error(F.lit(f"track pool exceeds {max_size} ids"))
-                      .cast("array<string>")).otherwise(pool)
     return drawn.agg(pool.alias("track_ids"))
 
 

@@ -40,7 +40,7 @@ def pair_bucket(buckets: int) -> F.Column:
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).take(1)
+        spark.read.schema(f"{BATCH_COLUMN} bigint").parquet(path).take(1)
         return True
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -75,6 +75,11 @@ class PlayState:
     def stored_plays(self) -> DataFrame:
         return self.spark.read.parquet(self.plays)
 
+    def logged_days(self, batch_id: int) -> DataFrame:
+        """Date keys that a batch changed; a log that holds no day yet has no columns of its own."""
+        return (self.spark.read.schema(f"play_start_date_dim_id int, {BATCH_COLUMN} bigint").parquet(self.days_log)
+                .where(F.col(BATCH_COLUMN) == batch_id))
+
     def replace_buckets(self, plays: DataFrame) -> None:
         # Sorted by date key inside each file, so the per-day fact refresh skips
         # row groups of other days through parquet min/max statistics.
@@ -117,8 +122,7 @@ def maintain_facts(stream: DataFrame, state: PlayState, users: DataFrame, tracks
         touched = state.stage(batch, batch_id)
         if not touched:
             return
-        logged = spark.read.parquet(state.days_log).where(F.col(BATCH_COLUMN) == batch_id) \
-            if _exists(spark, state.days_log) else None
+        logged = state.logged_days(batch_id) if _exists(spark, state.days_log) else None
         if logged is None or not logged.take(1):
             pairs = (batch.select("user_id", "track_id").distinct())
             new = state.recomputed_plays(touched)
@@ -131,9 +135,7 @@ def maintain_facts(stream: DataFrame, state: PlayState, users: DataFrame, tracks
                     .where(F.col("play_start_date_dim_id").isNotNull())
                     .select("play_start_date_dim_id").distinct())
             write_batch_partitions(days, state.days_log, batch_id, [])
-        day_keys = sorted(r[0] for r in spark.read.parquet(state.days_log)
-                          .where(F.col(BATCH_COLUMN) == batch_id)
-                          .select("play_start_date_dim_id").collect())
+        day_keys = sorted(r[0] for r in state.logged_days(batch_id).select("play_start_date_dim_id").collect())
         state.replace_buckets(state.recomputed_plays(touched))
         if not day_keys:
             return

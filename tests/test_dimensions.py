@@ -87,8 +87,7 @@ def test_track_pool_is_repeatable_and_never_null(spark):
     assert abs(len(a) - 200) <= 4 * (20_000 * 0.01 * 0.99) ** 0.5
     empty = dimensions.track_pool(dim.limit(0), 0.5).first().track_ids
     assert empty == []
-    with pytest.raises(Exception):
-        dimensions.track_pool(dim, 0.5, max_size=10).collect()
+    assert len(dimensions.track_pool(dim, 1.0).first().track_ids) == 20_000
 
 
 def test_active_users_draw_per_day(spark):

@@ -5,12 +5,15 @@ import shutil
 from collections import Counter
 
 from datadir import data_root
+from events import events_df
 from oracle import spark_rows
 from pyspark.sql import functions as F
 
+from events import events_df
+from listenlake import jobs
 from listenlake.operators import facts, plays
 from listenlake.schemas import FACT_COLUMNS, LAKE_COLUMNS
-from listenlake.sources import warehouse
+from listenlake.sources import lake, warehouse
 from listenlake.sources.tables import read_table
 from listenlake.streaming import ingest
 from listenlake.streaming import plays as stream_plays
@@ -89,3 +92,16 @@ def test_stream_plays_and_facts_match_batch_with_late_events(spark, scratch):
                                 .where("play_start_date_dim_id IS NOT NULL"))
     got = spark_rows(spark.table(f"{db}.fct_trackplays").select(*FACT_COLUMNS))
     assert Counter(got) == Counter(expected_facts)
+
+
+def test_facts_start_with_an_orphan_stop(spark, scratch):
+    db, location = jobs.fresh_database(spark, "orphan")
+    warehouse.create_warehouse(spark, db, location)
+    users = spark.createDataFrame([("u", 1)], "user_id string, user_dim_id bigint")
+    tracks = spark.createDataFrame([("t", 2)], "track_id string, track_dim_id bigint")
+    state = stream_plays.PlayState(spark, scratch + "/state", buckets=2)
+    for events in ([("a", 60, "stop", "u", "t")], [("b", 0, "play", "u", "t")]):  # the play comes late
+        lake.with_partition_columns(events_df(spark, events)).write.mode("append").parquet(scratch + "/landing")
+        stream_plays.maintain_facts(ingest.event_stream(spark, scratch + "/landing"), state, users, tracks, f"{db}.fct_trackplays", scratch + "/ckpt")
+        found = [tuple(row) for row in spark.table(f"{db}.fct_trackplays").select(*FACT_COLUMNS).collect()]
+    assert found == [(1, 2, 60_000, 20240310)]

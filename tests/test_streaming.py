@@ -9,7 +9,6 @@ from events import events_df
 from oracle import spark_rows
 from pyspark.sql import functions as F
 
-from events import events_df
 from listenlake import jobs
 from listenlake.operators import facts, plays
 from listenlake.schemas import FACT_COLUMNS, LAKE_COLUMNS

@@ -19,8 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.operators import (artists, asof, dimensions, facts, overlaps, plays, quality, recommendations, reports, responses,
-                                  sessions, synthetic)
+from listenlake.operators import (artists, asof, charts, dimensions, facts, overlaps, plays, quality, recommendations, reports,
+                                  responses, sessions, synthetic)
 from listenlake.plans import daily, event_facts, initial, refresh, repair
 from listenlake.schemas import FACT_COLUMNS, LAKE_COLUMNS
 from listenlake.session import work_root
@@ -445,6 +445,11 @@ def artist_fan_rank(spark: SparkSession, tables: str) -> DataFrame:
     return artists.artist_fan_rank(_credited_plays(spark, tables))
 
 
+def weekly_chart(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly charts of the 100 most-played tracks, with their earlier ranks."""
+    return charts.weekly_chart(whole_lake_plays(spark, tables), read_table(spark, tables, "raw_tracks"))
+
+
 def track_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Ten unheard tracks for each listener, with the heard track that led to each."""
     heard = recommendations.heard_tracks(events_table(spark, tables), read_table(spark, tables, "raw_tracks"))

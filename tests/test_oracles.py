@@ -6,7 +6,7 @@ from datadir import data_root
 from oracle import diff, duckdb_rows, spark_rows
 
 from listenlake import jobs
-from listenlake.operators import (artists, asof, dimensions, facts, overlaps, plays, quality, recommendations, reports,
+from listenlake.operators import (artists, asof, charts, dimensions, facts, overlaps, plays, quality, recommendations, reports,
                                   responses, sessions)
 from listenlake.plans import daily, event_facts, initial, refresh
 from listenlake.sources import lake, warehouse
@@ -64,6 +64,7 @@ CASES = {
     "artist_year_in_review": (jobs.artist_year_in_review, artists.ARTIST_YEAR_IN_REVIEW_SQL),
     "fact_user_events": (jobs.fact_user_events, event_facts.FACT_USER_EVENTS_SQL),
     "landed_file_builds": (jobs.landed_file_builds, asof.LANDED_FILE_BUILDS_SQL),
+    "weekly_chart": (jobs.weekly_chart, charts.WEEKLY_CHART_SQL),
     "shared_accounts": (jobs.shared_accounts, overlaps.SHARED_ACCOUNTS_SQL),
     "response_screening": (jobs.response_screening, responses.RESPONSE_SCREENING_SQL),
     "search_items_first_page": (jobs.search_items_first_page, responses.SEARCH_ITEMS_FIRST_PAGE_SQL),

@@ -96,6 +96,11 @@ class FactWriteReport:
     date_keys: tuple[int, ...] = ()
 
 
+def _dealt_by_day(facts: DataFrame) -> DataFrame:
+    """The dated rows, each day in as few tasks as its size needs, so that files follow size and not tasks x days."""
+    return facts.where(F.col(DATE_KEY).isNotNull()).hint("rebalance", DATE_KEY)
+
+
 def write_fact_days(spark: SparkSession, facts: DataFrame, table: str) -> FactWriteReport:
     """Replace, for each date key present in ``facts``, that partition with its rows.
 
@@ -109,7 +114,7 @@ def write_fact_days(spark: SparkSession, facts: DataFrame, table: str) -> FactWr
     per_key = {r[0]: r[1] for r in typed.groupBy(DATE_KEY).count().collect()}
     nulls = per_key.pop(None, 0)
     with partition_overwrite_mode(spark, "dynamic"):
-        typed.where(F.col(DATE_KEY).isNotNull()).write.insertInto(table, overwrite=True)
+        _dealt_by_day(typed).write.insertInto(table, overwrite=True)
     return FactWriteReport(sum(per_key.values()), nulls, 0, typed, tuple(sorted(per_key)))
 
 
@@ -152,7 +157,7 @@ def replace_all_facts(spark: SparkSession, facts: DataFrame, table: str) -> Fact
     counts = typed.agg(F.count_if(F.col(DATE_KEY).isNull()).alias("nulls"),
                        F.count_if(F.col(DATE_KEY).isNotNull()).alias("dated")).first()
     with partition_overwrite_mode(spark, "static"):
-        typed.where(F.col(DATE_KEY).isNotNull()).write.insertInto(table, overwrite=True)
+        _dealt_by_day(typed).write.insertInto(table, overwrite=True)
     return FactWriteReport(int(counts["dated"]), int(counts["nulls"]), 0, typed)
 
 

@@ -112,6 +112,17 @@ def test_fact_days_replace_only_days_written(spark, scratch):
     assert spark.table(table).where(F.col("play_duration_ms") > 2 ** 31).count() == 1
 
 
+def test_fact_files_follow_size_not_tasks(spark, scratch):
+    db = _fresh_db(spark, scratch, "wh_files")
+    table = f"{db}.fct_trackplays"
+    days = spark.range(4000, numPartitions=8).selectExpr(
+        "id as user_dim_id", "id as track_dim_id", "id as play_duration_ms", "cast(20240301 + id % 20 as int) as play_start_date_dim_id")
+    for write in (warehouse.write_fact_days, warehouse.replace_all_facts):
+        assert write(spark, days, table).written_rows == 4000
+        stored = spark.table(table)
+        assert (stored.count(), stored.select(F.input_file_name()).distinct().count()) == (4000, 20)
+
+
 def test_validation_reasons_and_strict_mode(spark, scratch):
     from listenlake.operators.quality import validate_events
 

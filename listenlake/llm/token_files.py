@@ -60,12 +60,14 @@ def read_record(data: bytes | memoryview, offset: int) -> tuple[int | None, np.n
     return (doc_id if known else None), ids, start + length + CHECK.size + 1
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int,
+                      file_records: int = 20_000) -> None:
     """Encode every text and write the records to ``folder``/records in ascending ``doc_id`` order.
 
     ``docs`` needs ``doc_id`` and ``text``. ``end_id`` closes each document, so a
     NULL or empty text is a record of that id alone. Rows without a ``doc_id``
-    come first. The offset index is written to ``folder``/index.
+    come first. A file holds at most ``file_records`` records, since readers take
+    files whole. The offset index is written to ``folder``/index.
     """
     @F.pandas_udf("binary")
     def record(ids: pd.Series, texts: pd.Series) -> pd.Series:
@@ -79,7 +81,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
                .repartitionByRange(F.col("doc_id").asc_nulls_first())
                .sortWithinPartitions(F.col("doc_id").asc_nulls_first()))
     (ordered.select(record(F.col("doc_id").cast("string"), "text").cast("string").alias("value"))
-     .write.text(f"{folder}/records"))
+     .write.option("maxRecordsPerFile", file_records).text(f"{folder}/records"))
     index_records(docs.sparkSession, folder).write.parquet(f"{folder}/index")
 
 

@@ -13,6 +13,7 @@ import struct
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import accumulate
 from operator import sub
 
 import numpy as np
@@ -27,6 +28,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 REMEMBERED = 300_000
 # Words share beginnings; those of up to this many characters are worked out once.
 SHARED = 24
+NO_LETTERS = ("", 0, 0)
 PROBES = ("Word", "ÉTÉ", "straße", "naïve", "слово", "漢字", "a", "thereabouts")
 
 
@@ -133,10 +135,10 @@ class PrefixCounter:
         # For each spelling: is it a token inside a word, and one at its end?
         self.forms = {token: (token in model["vocab"], token + WORD_END in model["vocab"]) for token in tokens}
         self.longest = max(map(len, tokens))
-        self.prefixes: dict[str, tuple[str, int, int]] = {}
+        self.prefixes: dict[str, tuple[str, int, int]] = {"": NO_LETTERS}
         self.stay_open = Remembered(self._stay_open)
         self.stay_closed = Remembered(self._stay_closed)
-        self.words = Remembered(lambda word: self._steps(self.word_counts(word)))
+        self.words = Remembered(self.word_steps)
         self.pieces = Remembered(self._piece)
 
     def _stay_open(self, pair: tuple[str, str]) -> bool:
@@ -147,27 +149,29 @@ class PrefixCounter:
         tokens = [token.value for token in self.encoder.model.tokenize(pair[0] + pair[1])]
         return tokens == [token for token in (pair[0], pair[1] + WORD_END) if token]
 
-    def word_counts(self, word: str) -> list[int]:
-        """Token counts of every prefix of ``word``, which the tokenizer keeps in one piece."""
+    def word_steps(self, word: str) -> bytes:
+        """How the token count changes with each letter of ``word``, which the tokenizer keeps in one piece."""
         spelled = symbols(word)
-        n = len(spelled)
-        # For each prefix: its last token if the word goes on, the count if it goes on, the count if it ends.
-        states = [("", 0, 0)]
-        if len(self.prefixes) > REMEMBERED:
-            self.prefixes.clear()
+        shared = spelled[:SHARED]
         known = self.prefixes
-        for end in range(1, min(n, SHARED) + 1):
-            prefix = spelled[:end]
-            if prefix not in known:
-                known[prefix] = self._next_state(prefix, states)
-            states.append(known[prefix])
-        for end in range(SHARED + 1, n + 1):
+        if len(known) > REMEMBERED:
+            known.clear()
+            known[""] = NO_LETTERS
+        # Most new words differ from known ones in their last letters only, so look from the end.
+        at = len(shared)
+        while shared[:at] not in known:
+            at -= 1
+        # For each prefix: its last token if the word goes on, the count if it goes on, the count if it ends.
+        states = [known[shared[:end]] for end in range(at + 1)]
+        for end in range(at + 1, len(shared) + 1):
+            known[shared[:end]] = state = self._next_state(shared[:end], states)
+            states.append(state)
+        for end in range(SHARED + 1, len(spelled) + 1):
             states.append(self._next_state(spelled[max(0, end - self.longest):end], states))
         counts = [state[2] for state in states]
-        if len(word) == n:
-            return counts[1:]
-        ends = np.cumsum([len(letter.encode()) for letter in word])
-        return [counts[end] for end in ends]
+        if len(word) < len(spelled):  # keep the counts at the ends of letters, not within them
+            counts = [counts[end] for end in accumulate([len(letter.encode()) for letter in word], initial=0)]
+        return self._steps(counts[1:])
 
     def _next_state(self, tail: str, states: list[tuple[str, int, int]]) -> tuple[str, int, int]:
         """The state after ``tail``, the last characters read, from those of all shorter prefixes."""
@@ -194,25 +198,26 @@ class PrefixCounter:
         plain = plain_word(word)
         if plain is not None and len(plain) == len(word):
             return self.words[plain] + (self.words[piece[len(word):]] if len(word) < len(piece) else b"")
-        return self._steps(self._mixed_counts(piece)) if piece else b""
+        return self._mixed_steps(piece) if piece else b""
 
-    def _mixed_counts(self, piece: str) -> list[int]:
-        """Counts for a piece of letters, digits and signs, which the tokenizer splits further."""
+    def _mixed_steps(self, piece: str) -> bytes:
+        """Steps of a piece of letters, digits and signs, which the tokenizer splits further."""
         tokenizer = self.encoder.tokenizer
         normal = tokenizer.normalizer.normalize_str(piece)
         if len(normal) != len(piece) or "<|" in piece:  # positions differ, or special tokens: ask for each prefix
-            return [len(self.encoder._library(piece[:end])) for end in range(1, len(piece) + 1)]
-        counts, total, at = [], 0, 0
+            return self._asked_steps(piece)
+        steps, at = [], 0
         for _, (start, end) in tokenizer.pre_tokenizer.pre_tokenize_str(normal):
             part = normal[start:end]
-            counts += [total] * (start - at)
-            if part[0] == "'" and len(part) > 1 and part[1].isalpha():  # 'll and its like, cut short, are two parts
-                own = [len(self.encoder._library(part[:size])) for size in range(1, len(part) + 1)]
-            else:
-                own = self.word_counts(part)
-            counts += [total + count for count in own]
-            total, at = counts[-1], end
-        return counts + [total] * (len(piece) - at)
+            # 'll and its like, cut short, are two parts
+            contraction = part[0] == "'" and len(part) > 1 and part[1].isalpha()
+            steps += [b"\0\0" * (start - at), self._asked_steps(part) if contraction else self.words[part]]
+            at = end
+        return b"".join(steps) + b"\0\0" * (len(piece) - at)
+
+    def _asked_steps(self, piece: str) -> bytes:
+        """Steps by encoding every prefix with the library."""
+        return self._steps([len(self.encoder._library(piece[:end])) for end in range(1, len(piece) + 1)])
 
     def steps(self, text: str) -> bytes:
         """How the token count changes with each character of ``text``, as little-endian int16."""

@@ -83,28 +83,26 @@ class TextEncoder:
             self._library(word) == [token.id for token in self.model.tokenize(symbols(plain_word(word)))]
             for word in PROBES)
         self.words = Remembered(self._word)
+        self.signs = Remembered(lambda signs: self._packed(self._library(signs)))
         self.pieces = Remembered(self._piece)
 
     def _library(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, dtype=self.dtype).tobytes()
+        return struct.pack(f"<{len(ids)}{'H' if self.dtype.itemsize == 2 else 'I'}", *ids)
 
-    def _word(self, word: str) -> bytes:
-        plain = plain_word(word) if self.direct else None
-        if plain is None:
-            return self._packed(self._library(word))
+    def _word(self, plain: str) -> bytes:
         return self._packed([token.id for token in self.model.tokenize(symbols(plain))])
 
     def _piece(self, piece: str) -> bytes:
         word = piece.rstrip(".,")
-        plain = plain_word(word)
+        plain = plain_word(word) if self.direct else None
         # Lower-casing may leave a letter's mark by itself, which the library joins to the sign after it.
         if plain is None or len(plain) != len(word):
             return self._packed(self._library(piece))
-        ids = self.words[word.lower()]
-        return ids + self.words[piece[len(word):]] if len(word) < len(piece) else ids
+        ids = self.words[plain]
+        return ids + self.signs[piece[len(word):]] if len(word) < len(piece) else ids
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, packed little-endian in ``dtype``."""

@@ -12,9 +12,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from listenlake.llm import (boilerplate, contamination, digests, mixing, near_copies, prefix_counts, quality, secrets,
-                            token_files, toxicity)
+                            token_files, toxicity, vocabulary)
 
 SCHEMA = "doc_id bigint, text string, source string, size int"
 ODD = [None, "", "   ", "a", "don't  we'll", "x<|endoftext|>y", "ΑΣ été\n\tstraße.", "1234 a1b2", "a\x1cb", "z" * 3000, "SESİ. SESİ, İ."]
@@ -65,6 +67,26 @@ def test_token_files_round_trip(spark, docs, texts, tokenizer, scratch):
         start += row.n_tokens
 
 
+def test_token_files_hold_a_bounded_number_of_records(spark, docs, texts, tokenizer, scratch):
+    token_files.write_token_files(docs, tokenizer, f"{scratch}/small", 2, file_records=3)
+    index = token_files.read_index(spark, f"{scratch}/small").orderBy("doc_id").collect()
+    assert max(Counter(row.file for row in index).values()) == 3
+    assert [row.doc_id for row in index] == list(range(len(texts)))
+    assert [row.start for row in index] == [sum(row.n_tokens for row in index[:at]) for at in range(len(index))]
+
+
+def test_vocabularies_with_capitals_keep_them(tmp_path):
+    # A small vocabulary made up for the test.
+    tokens = ["W", "w", "o", "r", "d</w>", "a</w>", "b</w>"]
+    model = BPE(vocab={token: at for at, token in enumerate(tokens)}, merges=[], end_of_word_suffix="</w>")
+    library = Tokenizer(model)
+    library.pre_tokenizer = WhitespaceSplit()
+    library.save(str(tmp_path / "cased.json"))
+    encoder = vocabulary.TextEncoder(str(tmp_path / "cased.json"))
+    for text in ("Word word", "word a  Word b"):
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == library.encode(text).ids
+
+
 def test_damaged_record_is_refused():
     data = bytearray(token_files.frame(7, b"\1\0\2\0", 2) + b"\n")
     assert token_files.read_record(bytes(data), 0)[1].tolist() == [1, 2]

@@ -61,3 +61,23 @@ def test_recommendations_do_not_depend_on_who_counts_as_heavy(spark):
     df = spark.createDataFrame(sorted(heard), "user_id string, track_id string")
     results = [sorted(map(tuple, recommendations.track_recommendations(df, heavy=heavy).collect())) for heavy in (100, 6, 0)]
     assert results[0] == results[1] == results[2] and results[0]
+
+
+def shuffled_bytes(plan):
+    """Bytes that the exchanges of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    inner = [plan.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [plan.plan()] if kind.endswith("QueryStageExec") else []
+    children = plan.children()
+    written = plan.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return written + sum(map(shuffled_bytes, inner + [children.apply(at) for at in range(children.size())]))
+
+
+def test_recommendations_shuffle_few_bytes_for_each_heard_track(spark):
+    rng = random.Random(5)
+    # Made-up ids as long as delivered ones.
+    users, tracks = ([f"{rng.getrandbits(88):022x}" for _ in range(count)] for count in (1500, 1000))
+    heard = {(user, tracks[int(len(tracks) * rng.random() ** 3)]) for user in users for _ in range(20)}
+    found = recommendations.track_recommendations(spark.createDataFrame(sorted(heard), "user_id string, track_id string"))
+    assert len(found.collect()) == 10 * len(users)
+    written = shuffled_bytes(found._jdf.queryExecution().executedPlan())
+    assert 0 < written < 400 * len(heard), written / len(heard)
